@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs: incremental log ingest, hourly status counts, booking revenue."""
