@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 _SHIPPED_FLAG = "ridgeline.shipped"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder.
+    """The cluster's shared folder for checkpoints and intermediate tables.
 
-    The folder is read from ``spark.checkpoint.dir``.  Only when the session
-    names none (a local session, as in tests) is a private folder created and
-    recorded in the session, so later calls agree.
+    It is the folder given to ``setCheckpointDir`` or named in
+    ``spark.checkpoint.dir``.  A session on a ``local`` master that names none
+    gets a temporary folder of its own; elsewhere executors would not share
+    one, so that is an error.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError(f"{_CHECKPOINT_KEY} must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ridgeline-ckpt-")
         spark.conf.set(_CHECKPOINT_KEY, root)
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
@@ -39,6 +43,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh work folder and read it back: lineage ends there."""
+    path = f"{work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``ridgeline`` importable in Python workers (Arrow and pandas UDFs).
 
