@@ -4,23 +4,21 @@ Two documents link when the Jaccard similarity of their shingle sets reaches the
 threshold (three quarters).  Sets of sizes r and s can then differ in at most
 (r + s) / 7 shingles, which gives candidates without comparing all pairs:
 
-* The universe of shingles is split by hash into segments, more of them for
-  larger sets (a size band covers a factor of two; a set near the upper end of
-  its band also takes part in the next).  Below 128 shingles every shingle is a
-  segment of its own.  Each difference spoils one segment, so if both sets list
-  their non-empty segments in one common order, linked sets share one of the
-  first (r + s) / 7 + 1.
-* The common order puts segments without frequent shingles first.  A set thus
-  spends its listings where they match few others: a passage that many
-  documents share is listed only by sets that hold little else.
-* Sets of up to 7 shingles can differ in one shingle at most (or are large
-  enough for the rule above), so the whole set is a segment, listed together
-  with its one-deletion neighbourhood.
+* Every difference spoils one place of the shingle universe, so if two sets list
+  their shingles in one common order, a linked pair shares one of the first
+  quarter.  Only those are listed.
+* The common order puts rare shingles first.  A set thus spends its listings
+  where they match few others: a passage that many documents share is listed
+  only by sets that hold little else.
+* The place of a shared listing bounds the sizes of the sets it can link: what
+  comes before it is not shared.
+* Sets of up to 5 shingles can differ in one shingle at most, so they are listed
+  whole, together with their one-deletion neighbourhood.
 
 Equal sets are one class from the start, so copies never meet as pairs.  In each
-group of sets that share a listing all members are compared with one member
-first.  Only sets that are then still in different components are compared with
-each other.
+group of sets that share a listing all members are first compared with the one
+that is in most groups, which is the text that the others were made from.  Only
+sets that are then still in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -37,9 +35,7 @@ from ridgeline.llm.components import components
 from ridgeline.llm.words import NON_BLANK, mix, row_blocks, shingle_codes, split_words, text_buffer
 from ridgeline.session import ship_package, written
 
-#: Sets below this size have one segment per shingle; above, a set of 2**j to 2**(j+1) shingles has 2**j segments.
-FINE = 128
-#: Sets up to this size are also listed whole.
+#: Sets up to this size are listed whole.
 SHORT = 7
 #: Shingles whose frequency is known to all tasks (12 bytes each).
 COMMON = 1 << 18
@@ -128,78 +124,53 @@ def _summary(*columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(cells, ["ids", "names", "sizes", "common", "counts"])
 
 
-def _most_different(size: np.ndarray, largest: np.ndarray) -> np.ndarray:
-    """The most shingles in which a set of ``size`` and a linked one of at most ``largest`` differ."""
-    return (size + np.minimum(size * 4 // 3, largest)) // 7
+def listings(sets: ShingleSets, common: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Under which codes each set is listed: codes, rows of the sets, and the largest set that each listing can link to.
 
-
-def _first_in_order(keys: np.ndarray, rows: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Which entries are among the ``wanted`` smallest keys of their row, as sorted (row, key) codes."""
-    ordered = np.sort((rows.astype(np.uint64) << _ROW) | keys)
-    place = np.arange(len(ordered)) - np.repeat(bounds[:-1], np.diff(bounds))
-    return ordered[place < np.repeat(wanted, np.diff(bounds))]
-
-
-def listings(sets: ShingleSets, common: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The segments under which each set is listed: codes and rows of the sets."""
+    With ``i`` of its shingles before the shared one, a set of size r shares at
+    most r - i of them, while a link with a set of size s needs 3 (r + s) / 7.
+    """
     size, row = sets.sizes(), sets.rows()
     level = np.zeros(len(sets.codes), np.uint64)
     if len(common):
         at = np.minimum(np.searchsorted(common, sets.codes), len(common) - 1)
         level = np.where(common[at] == sets.codes, levels[at], 0).astype(np.uint64)
-    keys, owners = [], []
-
-    fine = (size < FINE) & (size > SHORT - 2)
-    inside = fine[row]
-    bounds = np.concatenate([[0], np.cumsum(np.where(fine, size, 0))])
-    first = _first_in_order((level[inside] << np.uint64(43)) | (sets.codes[inside] >> np.uint64(5)), row[inside], bounds,
-                            size - -(-size * 3 // 4) + 1)
-    keys.append(mix(first & _CODE))
-    owners.append(first >> _ROW)
-
-    for band in range(FINE.bit_length() - 1, int(size.max(initial=1)).bit_length() + 1):
-        low, high = 1 << band, 2 << band
-        member = (4 * size >= 3 * low) & (size < high)
-        inside = member[row]
-        if not inside.any():
-            continue
-        own, code = row[inside], sets.codes[inside]
-        segment = code >> np.uint64(48 - band)
-        new = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (segment[1:] != segment[:-1])]))
-        content = _range_sums(mix(code), np.append(new, len(code)))
-        rarity = np.minimum.reduceat(level[inside], new)
-        bounds = np.concatenate([[0], np.cumsum(np.bincount(own[new], minlength=len(size)))])
-        first = _first_in_order((rarity << np.uint64(43)) | (mix(content + segment[new]) >> np.uint64(21)), own[new], bounds,
-                                _most_different(size, np.where(size < low, size * 2, high - 1)) + 1)
-        keys.append(mix((first & _CODE) + (np.uint64(band) << np.uint64(50))))
-        owners.append(first >> _ROW)
+    ordered = np.sort((row.astype(np.uint64) << _ROW) | (level << np.uint64(43)) | (sets.codes >> np.uint64(5)))
+    place = np.arange(len(ordered)) - sets.bounds[row]
+    own = size[row]
+    chosen = (place <= own - -(-own * 3 // 4)) & (own > SHORT - 2)
+    reach = (7 * (own - place) // 3 - own)[chosen]
 
     short = (size <= SHORT) & (size > 0)
     inside = short[row]
     whole = sets.sums(mix(sets.codes))
-    keys += [mix(whole[short] ^ np.uint64(SHORT)), mix((whole[row[inside]] - mix(sets.codes[inside])) ^ np.uint64(SHORT))]
-    owners += [np.flatnonzero(short).astype(np.uint64), row[inside].astype(np.uint64)]
-    return np.concatenate(keys), np.concatenate(owners).astype(np.int64)
+    return (np.concatenate([mix(ordered[chosen] & _CODE), mix(whole[short] ^ np.uint64(SHORT)),
+                            mix((whole[row[inside]] - mix(sets.codes[inside])) ^ np.uint64(SHORT))]),
+            np.concatenate([row[chosen], np.flatnonzero(short), row[inside]]),
+            np.concatenate([reach, np.full(short.sum() + inside.sum(), 2 * SHORT)]))
+
+
+_LISTED = {"listed": np.uint64, "names": np.int64, "sizes": np.uint32, "reach": np.uint32}
 
 
 def _lister(words: int, common: np.ndarray, levels: np.ndarray, buckets: int, window: int = 1 << 21):
     """Listings dealt into buckets by their code, each bucket's codes and set names packed into one row."""
     def flush(held) -> Iterator[pa.RecordBatch]:
-        keys, names = (np.concatenate(x) for x in zip(*held, strict=True))
+        keys, names, sizes, reach = (np.concatenate(x) for x in zip(*held, strict=True))
         bucket = (keys % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
         full = np.flatnonzero(np.diff(ends))
-        keys, names = keys[order], names[order]
+        columns = [x[order] for x in (keys, names, sizes.astype(np.uint32), reach.astype(np.uint32))]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(full), *(pa.array([x[ends[b]:ends[b + 1]].tobytes() for b in full], pa.binary()) for x in (keys, names))],
-            ["bucket", "listed", "names"])
+            [pa.array(full), *(pa.array([x[ends[b]:ends[b + 1]].tobytes() for b in full], pa.binary()) for x in columns)],
+            ["bucket", *_LISTED])
 
     def deal(batches) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
         for _, sets in _text_sets(batches, words):
-            keys, rows = listings(sets, common, levels)
-            held.append((keys, sets.names()[rows]))
+            keys, rows, reach = listings(sets, common, levels)
+            held.append((keys, sets.names()[rows], sets.sizes()[rows], reach))
             total += len(keys)
             if total > window:
                 yield from flush(held)
@@ -210,20 +181,22 @@ def _lister(words: int, common: np.ndarray, levels: np.ndarray, buckets: int, wi
 
 
 def _groups(table: pa.Table) -> pa.Table:
-    """Sets that share a listing, each different group once, with a code for the group."""
-    keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["listed"]])
-    names = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["names"]])
+    """Sets that share a listing; groups with the same members are one, with each member's largest reach."""
+    keys, names, sizes, reach = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table[c]]) for c, t in _LISTED.items())
     order = np.lexsort((names, keys))
-    keys, names = keys[order], names[order]
-    fresh = np.concatenate([[True], (keys[1:] != keys[:-1]) | (names[1:] != names[:-1])])
-    keys, names = keys[fresh], names[fresh]
+    order = order[np.concatenate([[True], (np.diff(keys[order]) != 0) | (np.diff(names[order]) != 0)])]
+    keys = keys[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    sizes = np.diff(np.append(starts, len(keys)))
-    codes = _range_sums(mix(names.view(np.uint64)), np.append(starts, len(keys)))
-    _, once = np.unique(codes, return_index=True)
-    once = once[sizes[once] > 1]
-    members = np.repeat(starts[once], sizes[once]) + np.arange(sizes[once].sum()) - np.repeat(np.cumsum(sizes[once]) - sizes[once], sizes[once])
-    return pa.table({"grp": np.repeat(codes[once], sizes[once]).view(np.int64), "name": names[members]})
+    counts = np.diff(np.append(starts, len(keys)))
+    codes = np.repeat(_range_sums(mix(names[order].view(np.uint64)), np.append(starts, len(keys))), counts)
+    shared = np.repeat(counts > 1, counts)
+    order, codes = order[shared], codes[shared]
+    again = np.lexsort((names[order], codes))
+    order, codes = order[again], codes[again]
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(codes) != 0) | (np.diff(names[order]) != 0)])[:len(codes)])
+    widest = np.maximum.reduceat(reach[order], new) if len(new) else reach[:0]
+    return pa.table({"grp": codes[new].view(np.int64), "name": names[order][new], "size": sizes[order][new].astype(np.int64),
+                     "reach": widest.astype(np.int64)})
 
 
 def _slot(ids: np.ndarray) -> np.ndarray:
@@ -258,19 +231,23 @@ def _linked(batches) -> Iterator[pa.RecordBatch]:
 
 
 def _across(batches) -> Iterator[pa.RecordBatch]:
-    """Pairs of a group's members that are in different components and were not compared with its first member."""
+    """Pairs of a group's members in different components that sizes and reach allow and that exclude its centre."""
     for batch in batches:
-        for members in batch.column("members"):
-            names = np.asarray(members.values.field("name"))
-            parts = np.asarray(members.values.field("component"))
-            names, parts = names[names != names.min()], parts[names != names.min()]
-            order = np.argsort(parts, kind="stable")
-            names, parts = names[order], parts[order]
-            later = np.searchsorted(parts, parts, side="right")
-            counts = len(names) - later
-            left = np.repeat(names, counts)
-            right = names[np.repeat(later, counts) + np.arange(len(left)) - np.repeat(np.cumsum(counts) - counts, counts)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
+        for centre, members in zip(batch.column("centre"), batch.column("members"), strict=True):
+            size, reach, name, part = (np.asarray(members.values.field(c)) for c in ("size", "reach", "name", "component"))
+            order = np.argsort(size, kind="stable")
+            order = order[name[order] != centre.as_py()]
+            size, reach, name, part = size[order], reach[order], name[order], part[order]
+            last = np.searchsorted(size, np.minimum(reach, size * 4 // 3), side="right")
+            for first in range(0, len(size), 1024):
+                rows = np.arange(first, min(first + 1024, len(size)))
+                counts = np.maximum(last[rows] - rows - 1, 0)
+                left = np.repeat(rows, counts)
+                right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(counts) - counts, counts)
+                apart = (part[left] != part[right]) & (reach[right] >= size[left])
+                left, right = name[left[apart]], name[right[apart]]
+                if len(left):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -303,8 +280,9 @@ def near_copies(docs: DataFrame, words: int = 5, id_col: str = "doc_id", text_co
     total = classes.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (1 << 22))
     groups = written(
-        texts.mapInArrow(_lister(words, common, levels, buckets), "bucket long, listed binary, names binary")
-        .groupBy("bucket").applyInArrow(_groups, "grp long, name long").distinct(), "groups")
+        texts.mapInArrow(_lister(words, common, levels, buckets), "bucket long, listed binary, names binary, sizes binary, reach binary")
+        .groupBy("bucket").applyInArrow(_groups, "grp long, name long, size long, reach long")
+        .groupBy("grp", "name", "size").agg(F.max("reach").alias("reach")), "groups")
 
     wanted = written(groups.select("name").distinct().join(classes.where("n_shingles > 0"), "name")
                      .groupBy("name").agg(F.min("doc_id").alias("doc_id")), "wanted")
@@ -313,15 +291,21 @@ def near_copies(docs: DataFrame, words: int = 5, id_col: str = "doc_id", text_co
     sets = written(texts.mapInArrow(_set_reader(words, bitmap), "doc_id long, codes binary").join(wanted, "doc_id")
                    .select("name", "codes").dropDuplicates(["name"]), "sets")
 
-    first = groups.groupBy("grp").agg(F.min("name").alias("a"))
-    pairs = groups.join(first, "grp").where("a != name").select("a", F.col("name").alias("b")).distinct()
+    # The text that others were made from shares listings with all of them, so it is in most groups.
+    spread = groups.groupBy("name").agg(F.count(F.lit(1)).alias("spread"))
+    groups = written(groups.join(groups.join(spread, "name").groupBy("grp").agg(
+        F.max(F.struct("spread", "name", "size", "reach")).alias("most")), "grp").select(
+        "grp", "name", "size", "reach", F.col("most.name").alias("centre"),
+        ((F.col("size") <= F.col("most.reach")) & (F.col("most.size") <= F.col("reach"))).alias("near")), "centred-groups")
+    pairs = groups.where("centre != name and near").select(F.least("centre", "name").alias("a"), F.greatest("centre", "name").alias("b")).distinct()
     links = written(_verified(pairs, sets), "links")
     labels = components(links)
 
     placed = groups.join(labels.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
     mixed = placed.groupBy("grp").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")).where("x != y and n > 2")
-    rest = (placed.join(mixed.select("grp"), "grp").groupBy("grp").agg(F.collect_list(F.struct("name", "component")).alias("members"))
-            .select("members").mapInArrow(_across, "a long, b long").distinct())
+    rest = (placed.join(mixed.select("grp"), "grp").groupBy("grp")
+            .agg(F.first("centre").alias("centre"), F.collect_list(F.struct("name", "component", "size", "reach")).alias("members"))
+            .select("centre", "members").mapInArrow(_across, "a long, b long").distinct())
     more = written(_verified(rest, sets), "links")
     labels = components(links.union(more))
 
