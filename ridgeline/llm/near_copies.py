@@ -38,7 +38,7 @@ from ridgeline.session import ship_package, written
 #: Sets up to this size are listed whole.
 SHORT = 7
 #: Shingles whose frequency is known to all tasks (12 bytes each).
-COMMON = 1 << 18
+COMMON = 1 << 19
 #: Slots of the bitmap that tells tasks which documents to hash again.
 SLOTS = 1 << 20
 
@@ -72,6 +72,16 @@ class ShingleSets:
         return np.where(self.sizes() > 0, mix(self.sums(mix(self.codes)) + self.sizes().astype(np.uint64)), 0).view(np.int64)
 
 
+    def sketches(self) -> list[bytes]:
+        """Per set one bit for each of at least four segments per shingle: whether it holds an odd number of them."""
+        sizes = self.sizes()
+        bits = np.left_shift(1, np.ceil(np.log2(np.maximum(4 * sizes, 64))).astype(np.int64))
+        begin = np.concatenate([[0], np.cumsum(bits)])
+        cell = np.repeat(begin[:-1], sizes) + (self.codes.astype(np.int64) & np.repeat(bits - 1, sizes))
+        odd = np.packbits((np.bincount(cell, minlength=begin[-1]) & 1).astype(bool)).tobytes()
+        return [odd[a // 8:b // 8] for a, b in zip(begin[:-1].tolist(), begin[1:].tolist(), strict=True)]
+
+
 def _range_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values, out=total[1:])
@@ -101,11 +111,11 @@ def _text_sets(batches, words: int) -> Iterator[tuple[pa.Array, ShingleSets]]:
 
 def _repeated(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     codes, counts = np.unique(np.concatenate(held), return_counts=True)
-    return codes[counts > 2].view(np.int64), counts[counts > 2]
+    return codes[counts > 1].view(np.int64), counts[counts > 1]
 
 
 def _summaries(words: int, window: int = 1 << 22):
-    """Names and sizes of the sets, and the shingles that more than two of a task's texts share."""
+    """Names and sizes of the sets, and the shingles that texts of one task share."""
     def summarize(batches) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for ids, sets in _text_sets(batches, words):
@@ -113,15 +123,16 @@ def _summaries(words: int, window: int = 1 << 22):
             common = (np.zeros(0, np.int64),) * 2
             if sum(map(len, held)) > window:
                 common, held = _repeated(held), []
-            yield _summary(ids, sets.names(), sets.sizes(), *common)
+            yield _summary(sets.sketches(), ids, sets.names(), sets.sizes(), *common)
         if held:
-            yield _summary(pa.array([], pa.int64()), np.zeros(0, np.int64), np.zeros(0, np.int64), *_repeated(held))
+            yield _summary([], pa.array([], pa.int64()), np.zeros(0, np.int64), np.zeros(0, np.int64), *_repeated(held))
     return summarize
 
 
-def _summary(*columns) -> pa.RecordBatch:
-    cells = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c, pa.int64())) for c in columns]
-    return pa.RecordBatch.from_arrays(cells, ["ids", "names", "sizes", "common", "counts"])
+def _summary(sketches: list[bytes], *columns) -> pa.RecordBatch:
+    arrays = [pa.array(sketches, pa.binary()), *(pa.array(c, pa.int64()) for c in columns)]
+    cells = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in arrays]
+    return pa.RecordBatch.from_arrays(cells, ["sketches", "ids", "names", "sizes", "common", "counts"])
 
 
 def listings(sets: ShingleSets, common: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -212,9 +223,9 @@ def _set_reader(words: int, bitmap: np.ndarray):
     """The shingle sets of the documents in the bitmap."""
     def read(batches) -> Iterator[pa.RecordBatch]:
         chosen = (b.filter(pa.array(bitmap[_slot(np.asarray(b.column(0)))])) for b in batches)
-        for ids, sets in _text_sets(chosen, words):
+        for _, sets in _text_sets(chosen, words):
             raw = [sets.codes[a:b].tobytes() for a, b in zip(sets.bounds[:-1], sets.bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([ids, pa.array(raw, pa.binary())], ["doc_id", "codes"])
+            yield pa.RecordBatch.from_arrays([pa.array(sets.names()), pa.array(raw, pa.binary())], ["name", "codes"])
     return read
 
 
@@ -250,10 +261,39 @@ def _across(batches) -> Iterator[pa.RecordBatch]:
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))], ["a", "b"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _possible(batches) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sketches do not already show too many differences.
+
+    A segment whose parity differs holds at least one shingle of only one set.
+    """
+    for batch in batches:
+        keep = []
+        for x, y, total in zip(batch.column("left"), batch.column("right"), np.asarray(batch.column("total")).tolist(), strict=True):
+            x, y = sorted((np.frombuffer(v.as_buffer(), np.uint8) for v in (x, y)), key=len)
+            while len(y) > len(x):
+                y = y[:len(y) // 2] ^ y[len(y) // 2:]
+            keep.append(7 * int(np.bitwise_count(x ^ y).sum()) <= total)
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _verified(pairs: DataFrame, sketches: DataFrame, classes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """The linked pairs.
+
+    Sketches rule out most others.  Only the texts that a remaining pair needs
+    are hashed again (and a few that share their bitmap slot).
+    """
+    left = sketches.select(F.col("name").alias("a"), F.col("sketch").alias("left"), F.col("size").alias("x"))
+    right = sketches.select(F.col("name").alias("b"), F.col("sketch").alias("right"), F.col("size").alias("y"))
+    pairs = written(pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right", (F.col("x") + F.col("y")).alias("total"))
+                    .mapInArrow(_possible, "a long, b long"), "pairs")
+    wanted = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct().join(classes, "name").groupBy("name").agg(F.min("doc_id"))
+    slots = wanted.select("min(doc_id)").mapInArrow(_slots, "slot long").distinct().toArrow()["slot"]
+    bitmap = np.zeros(SLOTS, dtype=bool)
+    bitmap[np.asarray(slots)] = True
+    sets = written(texts.mapInArrow(_set_reader(words, bitmap), "name long, codes binary"), "sets")
     left = sets.select(F.col("name").alias("a"), F.col("codes").alias("left"))
     right = sets.select(F.col("name").alias("b"), F.col("codes").alias("right"))
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(_linked, "a long, b long")
+    return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(_linked, "a long, b long").distinct()
 
 
 def near_copies(docs: DataFrame, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -267,11 +307,14 @@ def near_copies(docs: DataFrame, words: int = 5, id_col: str = "doc_id", text_co
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-    lists = ", ".join(f"{c} array<long>" for c in ("ids", "names", "sizes", "common", "counts"))
+    lists = "sketches array<binary>, " + ", ".join(f"{c} array<long>" for c in ("ids", "names", "sizes", "common", "counts"))
     summaries = written(texts.mapInArrow(_summaries(words), lists), "shingle-summaries")
     classes = summaries.select(F.explode(F.arrays_zip("ids", "names", "sizes")).alias("d")).select(
         F.col("d.ids").alias("doc_id"), F.col("d.names").alias("name"), F.col("d.sizes").alias("n_shingles"))
 
+    sketches = summaries.select(F.explode(F.arrays_zip("names", "sketches", "sizes")).alias("d")).groupBy(F.col("d.names").alias("name")).agg(
+        F.first("d.sketches").alias("sketch"), F.first("d.sizes").alias("size"))
+
     frequent = (summaries.select(F.explode(F.arrays_zip("common", "counts")).alias("c")).groupBy("c.common")
                 .agg(F.sum("c.counts").alias("count")).orderBy(F.desc("count"), "common").limit(COMMON).toArrow().sort_by("common"))
     common = np.asarray(frequent["common"]).view(np.uint64)
@@ -284,13 +327,6 @@ def near_copies(docs: DataFrame, words: int = 5, id_col: str = "doc_id", text_co
         .groupBy("bucket").applyInArrow(_groups, "grp long, name long, size long, reach long")
         .groupBy("grp", "name", "size").agg(F.max("reach").alias("reach")), "groups")
 
-    wanted = written(groups.select("name").distinct().join(classes.where("n_shingles > 0"), "name")
-                     .groupBy("name").agg(F.min("doc_id").alias("doc_id")), "wanted")
-    bitmap = np.zeros(SLOTS, dtype=bool)
-    bitmap[np.asarray(wanted.select("doc_id").mapInArrow(_slots, "slot long").distinct().toArrow()["slot"])] = True
-    sets = written(texts.mapInArrow(_set_reader(words, bitmap), "doc_id long, codes binary").join(wanted, "doc_id")
-                   .select("name", "codes").dropDuplicates(["name"]), "sets")
-
     # The text that others were made from shares listings with all of them, so it is in most groups.
     spread = groups.groupBy("name").agg(F.count(F.lit(1)).alias("spread"))
     groups = written(groups.join(groups.join(spread, "name").groupBy("grp").agg(
@@ -298,7 +334,7 @@ def near_copies(docs: DataFrame, words: int = 5, id_col: str = "doc_id", text_co
         "grp", "name", "size", "reach", F.col("most.name").alias("centre"),
         ((F.col("size") <= F.col("most.reach")) & (F.col("most.size") <= F.col("reach"))).alias("near")), "centred-groups")
     pairs = groups.where("centre != name and near").select(F.least("centre", "name").alias("a"), F.greatest("centre", "name").alias("b")).distinct()
-    links = written(_verified(pairs, sets), "links")
+    links = written(_verified(pairs, sketches, classes, texts, words), "links")
     labels = components(links)
 
     placed = groups.join(labels.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
@@ -306,7 +342,7 @@ def near_copies(docs: DataFrame, words: int = 5, id_col: str = "doc_id", text_co
     rest = (placed.join(mixed.select("grp"), "grp").groupBy("grp")
             .agg(F.first("centre").alias("centre"), F.collect_list(F.struct("name", "component", "size", "reach")).alias("members"))
             .select("centre", "members").mapInArrow(_across, "a long, b long").distinct())
-    more = written(_verified(rest, sets), "links")
+    more = written(_verified(rest, sketches, classes, texts, words), "links")
     labels = components(links.union(more))
 
     placed = classes.join(labels.withColumnRenamed("node", "name"), "name", "left").select(
