@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm.exact_copies import exact_copies
+from ridgeline.llm.languages import id_fold, identify_languages, reference_words
+from ridgeline.llm.license_scan import scan_licenses
 from ridgeline.llm.near_copies import near_copies
 from ridgeline.llm.packing import pack_documents
 from ridgeline.llm.phrase_index import contamination
 from ridgeline.llm.token_blocks import read_token_blocks, write_token_blocks
 from ridgeline.llm.token_counts import count_tokens
 from ridgeline.llm.tokens import tokenizer_path
+from ridgeline.llm.toxicity import score_severity
 from ridgeline.session import work_dir
 from ridgeline.sources.tables import load
 
@@ -52,3 +55,21 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are near copies of each other, directly or through others."""
     return near_copies(load(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    docs = load(spark, data_dir, "documents")
+    references = reference_words(docs.where(id_fold("doc_id", 3) != 1))
+    return identify_languages(docs, references).select(
+        "doc_id", (id_fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    return score_severity(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license statement in the documents, with its coverage and span."""
+    return scan_licenses(load(spark, data_dir, "documents"))

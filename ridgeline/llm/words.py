@@ -23,6 +23,10 @@ _LOWER[65:91] += 32
 ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
+#: Letters a-z and every byte of a non-ASCII character.
+LETTERS = ALPHANUMERIC.copy()
+LETTERS[48:58] = False
+
 #: Everything but blanks and the control characters 9 to 13.
 NON_BLANK = np.ones(256, dtype=bool)
 NON_BLANK[[9, 10, 11, 12, 13, 32]] = False
@@ -97,8 +101,11 @@ def row_blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[i
         first = last
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Words:
-    """Words of the texts at ``offsets``: runs of bytes of ``kind`` after lower-casing A-Z."""
+def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray, prefix: int | None = None) -> Words:
+    """Words of the texts at ``offsets``: runs of bytes of ``kind`` after lower-casing A-Z.
+
+    With ``prefix`` the codes are those of each word's first bytes.
+    """
     begin, end = int(offsets[0]), int(offsets[-1])
     low = _LOWER[data[begin:end]]
     local = offsets - begin
@@ -121,7 +128,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Word
     sums = np.empty(len(low) + 1, dtype=np.uint64)
     sums[0] = 0
     np.cumsum(_BYTE_CODES[low] * _power_table(_BASE, len(low))[:len(low)], out=sums[1:])
-    codes = mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(low))[starts])
+    upto = ends if prefix is None else np.minimum(ends, starts + prefix)
+    codes = mix((sums[upto] - sums[starts]) * _power_table(_INVERSE, len(low))[starts])
     return Words(codes, starts, ends, np.searchsorted(starts, local), low)
 
 
