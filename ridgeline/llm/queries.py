@@ -11,6 +11,7 @@ from ridgeline.llm.license_scan import scan_licenses
 from ridgeline.llm.near_copies import near_copies
 from ridgeline.llm.packing import pack_documents
 from ridgeline.llm.phrase_index import contamination
+from ridgeline.llm.text_scores import score_texts
 from ridgeline.llm.token_blocks import read_token_blocks, write_token_blocks
 from ridgeline.llm.token_counts import count_tokens
 from ridgeline.llm.tokens import tokenizer_path
@@ -73,3 +74,9 @@ def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license statement in the documents, with its coverage and span."""
     return scan_licenses(load(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from nine tenths of them."""
+    scores = score_texts(load(spark, data_dir, "documents"), id_fold("doc_id", 10) != 0)
+    return scores.select("doc_id", (id_fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
