@@ -114,7 +114,7 @@ def _repeated(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return codes[counts > 1].view(np.int64), counts[counts > 1]
 
 
-def _summaries(words: int, window: int = 1 << 22):
+def _summaries(words: int, window: int = 1 << 21):
     """Names and sizes of the sets, and the shingles that texts of one task share."""
     def summarize(batches) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -164,7 +164,7 @@ def listings(sets: ShingleSets, common: np.ndarray, levels: np.ndarray) -> tuple
 _LISTED = {"listed": np.uint64, "names": np.int64, "sizes": np.uint32, "reach": np.uint32}
 
 
-def _lister(words: int, common: np.ndarray, levels: np.ndarray, buckets: int, window: int = 1 << 21):
+def _lister(words: int, common: np.ndarray, levels: np.ndarray, buckets: int, window: int = 1 << 19):
     """Listings dealt into buckets by their code, each bucket's codes and set names packed into one row."""
     def flush(held) -> Iterator[pa.RecordBatch]:
         keys, names, sizes, reach = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -172,7 +172,7 @@ def _lister(words: int, common: np.ndarray, levels: np.ndarray, buckets: int, wi
         order = np.argsort(bucket, kind="stable")
         ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
         full = np.flatnonzero(np.diff(ends))
-        columns = [x[order] for x in (keys, names, sizes.astype(np.uint32), reach.astype(np.uint32))]
+        columns = [x[order] for x in (keys, names, sizes, reach)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(full), *(pa.array([x[ends[b]:ends[b + 1]].tobytes() for b in full], pa.binary()) for x in columns)],
             ["bucket", *_LISTED])
@@ -181,7 +181,7 @@ def _lister(words: int, common: np.ndarray, levels: np.ndarray, buckets: int, wi
         held, total = [], 0
         for _, sets in _text_sets(batches, words):
             keys, rows, reach = listings(sets, common, levels)
-            held.append((keys, sets.names()[rows], sets.sizes()[rows], reach))
+            held.append((keys, sets.names()[rows], sets.sizes()[rows].astype(np.uint32), reach.astype(np.uint32)))
             total += len(keys)
             if total > window:
                 yield from flush(held)
@@ -318,7 +318,7 @@ def near_copies(docs: DataFrame, words: int = 5, id_col: str = "doc_id", text_co
     frequent = (summaries.select(F.explode(F.arrays_zip("common", "counts")).alias("c")).groupBy("c.common")
                 .agg(F.sum("c.counts").alias("count")).orderBy(F.desc("count"), "common").limit(COMMON).toArrow().sort_by("common"))
     common = np.asarray(frequent["common"]).view(np.uint64)
-    levels = np.log2(np.maximum(np.asarray(frequent["count"]), 1)).astype(np.int64).clip(1, 31)
+    levels = np.log2(np.maximum(np.asarray(frequent["count"]), 1)).clip(1, 31).astype(np.uint8)
 
     total = classes.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (1 << 22))

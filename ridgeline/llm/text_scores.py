@@ -64,7 +64,7 @@ def _dealt(buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(full), *packed], ["bucket", "codes", "counts", "docs"][:1 + len(columns)])
 
 
-def _word_counter(buckets: int, window: int = 1 << 22):
+def _word_counter(buckets: int, window: int = 1 << 21):
     def count(batches) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
         for *_, codes, _ in _blocks(batches):
@@ -179,7 +179,7 @@ def _scorer(statistics: WordStatistics, model: AttentionModel, rows: int = 512):
     return score
 
 
-def _rare_words(statistics: WordStatistics, buckets: int, window: int = 1 << 20):
+def _rare_words(statistics: WordStatistics, buckets: int, window: int = 1 << 19):
     """Words that are not common, with their document, dealt into buckets."""
     def deal(batches) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
