@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 _SHIPPED_FLAG = "ridgeline.shipped"
+_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_DEFAULT = str(64 << 20)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,8 +56,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``ridgeline`` importable in Python workers (Arrow and pandas UDFs).
 
     The package is zipped once per session into the shared folder and added
-    with ``addPyFile``; executors fetch it from there.
+    with ``addPyFile``; executors fetch it from there.  Arrow batches are held
+    to 8 MB, so that long texts don't fill the workers' memory, unless the
+    session has a batch size of its own.
     """
+    if spark.conf.get(_BATCH_KEY).removesuffix("b") == _BATCH_DEFAULT:
+        spark.conf.set(_BATCH_KEY, "8m")
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
