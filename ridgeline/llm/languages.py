@@ -65,10 +65,12 @@ class CrossParser:
         self._symbol = np.zeros(256, dtype=np.int64)
         used = sorted(set(reference) | {_MARK})
         self._symbol[used] = np.arange(1, len(used) + 1)
-        self._next = np.full((len(moves), len(used) + 1), -1, dtype=np.int32)
+        # The last state, entered by a symbol that the reference lacks, has no transitions.
+        self._next = np.full((len(moves) + 1, len(used) + 1), -1, dtype=np.int32)
         for state, to in enumerate(moves):
             for symbol, target in to.items():
                 self._next[state, self._symbol[symbol]] = target
+        self._begin = np.where(self._next[0] < 0, len(moves), self._next[0])
 
     def phrases(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each byte range, read as a marked word, the number of longest phrases."""
@@ -76,14 +78,14 @@ class CrossParser:
         starts, sizes = starts[order], (ends - starts)[order]
         count = np.ones(len(order), dtype=np.int64)
         mark = self._symbol[_MARK]
-        state = np.full(len(order), max(self._next[0, mark], 0))
+        state = np.full(len(order), self._begin[mark])
         for i in range(int(sizes[0]) + 1 if len(sizes) else 0):
             live = int(np.searchsorted(-sizes, -i, side="right"))
             symbol = np.where(sizes[:live] > i, self._symbol[data[np.minimum(starts[:live] + i, len(data) - 1)]], mark)
             after = self._next[state[:live], symbol]
             broken = after < 0
             count[:live] += broken
-            state[:live] = np.where(broken, np.maximum(self._next[0, symbol], 0), after)
+            state[:live] = np.where(broken, self._begin[symbol], after)
         out = np.empty_like(count)
         out[order] = count
         return out

@@ -30,9 +30,10 @@ TEMPLATES = {
 }
 
 GRAM = 3
+#: Words by which an alignment may shift (fewer for templates of under 16 words).
+BAND = 4
 #: A copied run of GRAM + WINDOW - 1 words always holds a fingerprint.
 WINDOW = 4
-BAND = 4
 
 
 @dataclass
@@ -99,10 +100,11 @@ def _scanner(index: FingerprintIndex, least: float):
                 aligned = []
                 for (row, number), places in sorted(starts.items()):
                     template, base = index.words[number], int(words.bounds[row])
+                    band = min(BAND, len(template) // 4)
                     own = words.codes[base:words.bounds[row + 1]]
                     for place in sorted(places):
-                        begin = max(place - BAND, 0)
-                        matched, a, b = align(template, own[begin:place + len(template) + BAND], BAND)
+                        begin = max(place - band, 0)
+                        matched, a, b = align(template, own[begin:place + len(template) + band], band)
                         if matched and matched >= least * max(len(template), b - a):
                             aligned.append((matched, a - b, -row, base + begin + a, base + begin + b, number))
                 found = []

@@ -215,7 +215,7 @@ def _looked_up(table: pa.Table) -> pa.Table:
         found = np.zeros(len(codes), np.int64)
     ids, place = np.unique(docs, return_inverse=True)
     return pa.table({"doc_id": ids, "known": np.bincount(place, found > 0, len(ids)).astype(np.int64),
-                     "logs": np.bincount(place, np.log10(found + SMOOTHING), len(ids))})
+                     "logs": np.bincount(place, np.log10(found + SMOOTHING), len(ids)).astype(float)})
 
 
 def score_texts(docs: DataFrame, training: Column, sample: int = 1000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -60,9 +60,10 @@ def fit_severity(texts: list[str | None], toxic: np.ndarray, features: int = 102
     """
     data, offsets = text_buffer(pa.array(texts, pa.string()))
     codes, rows = _features(data, offsets)
-    pairs = np.unique(np.stack([codes, rows.astype(np.uint64)]), axis=1)
-    names, place = np.unique(pairs[0], return_inverse=True)
-    label = toxic.astype(bool)[pairs[1].astype(np.int64)]
+    order = np.lexsort((rows, codes))
+    order = order[np.concatenate([[True], (np.diff(codes[order]) != 0) | (np.diff(rows[order]) != 0)])[:len(order)]]
+    names, place = np.unique(codes[order], return_inverse=True)
+    label = toxic.astype(bool)[rows[order]]
     with_toxic, with_clean = np.bincount(place, label, len(names)), np.bincount(place, ~label, len(names))
     rate = (with_toxic + 0.5) / (toxic.sum() + 1), (with_clean + 0.5) / (len(toxic) - toxic.sum() + 1)
     gain = np.where(with_toxic + with_clean >= 5, (rate[0] - rate[1]) ** 2 / (rate[0] + rate[1]), 0)
@@ -112,7 +113,7 @@ def _scorer(model: SeverityModel):
     return score
 
 
-def score_severity(docs: DataFrame, labels: DataFrame, sample: int = 3000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_severity(docs: DataFrame, labels: DataFrame, sample: int = 2000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, severity, grade, toxic`` of every whole text.
 
     The model learns from at most ``sample`` toxic and ``sample`` other
