@@ -32,10 +32,12 @@ class Node:
         return "".join(c for c in self.children if isinstance(c, str))
 
     def iter(self):
-        for c in self.children:
-            if isinstance(c, Node):
-                yield c
-                yield from c.iter()
+        """All elements below this one in document order; the depth of a page is not limited."""
+        waiting = self.elements()[::-1]
+        while waiting:
+            node = waiting.pop()
+            yield node
+            waiting.extend(node.elements()[::-1])
 
     def find_all(self, tag: str | None = None, cls: str | None = None) -> list["Node"]:
         return [n for n in self.iter() if (tag is None or n.tag == tag) and (cls is None or cls in n.classes)]

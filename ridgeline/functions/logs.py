@@ -65,7 +65,8 @@ def log_time(value: Column) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(value, TIME_PATTERN, i)
 
-    present = value.rlike(TIME_PATTERN)
+    # A second of 60 would roll over into the next minute.
+    present = value.rlike(TIME_PATTERN) & (part(6) < "60")
     ts = F.try_make_timestamp_ntz(
         part(3).cast("int"),
         F.try_element_at(month_map, part(2)),

@@ -104,7 +104,7 @@ def flip_masks(width: int, radius: int) -> list[int]:
 
 
 def density_clusters(points: DataFrame, id_col: str, mask_col: str, eps: float, min_points: int,
-                     width: int, max_rounds: int = 100) -> DataFrame:
+                     width: int) -> DataFrame:
     """DBSCAN on bit masks: neighbours within Euclidean eps (Hamming eps^2), itself included.
 
     Returns (id, cluster, is_core); clusters are labelled by their smallest id,
@@ -127,7 +127,7 @@ def density_clusters(points: DataFrame, id_col: str, mask_col: str, eps: float,
                   .join(core.select(F.col("m").alias("q")), "q", "left_semi").select("m", "q"))
     core_edges = checkpointed(core_edges)
     labels = core.join(pats, "m").select("m", F.col("first_id").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         prop = (core_edges.join(labels.select(F.col("m").alias("q"), F.col("label").alias("ql")), "q")
                 .groupBy("m").agg(F.min("ql").alias("nl")))
         new = labels.join(prop, "m", "left").select(
@@ -138,8 +138,6 @@ def density_clusters(points: DataFrame, id_col: str, mask_col: str, eps: float,
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError("density clustering did not converge within the round limit")
     border = (edges.join(core, "m", "left_anti").join(labels.select(F.col("m").alias("q"), "label"), "q")
               .groupBy("m").agg(F.min("label").alias("label")))
     pat_labels = (labels.withColumn("is_core", F.lit(True))

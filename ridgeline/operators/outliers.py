@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators.quantiles import rank_threshold
 from ridgeline.operators.sampling import flag_smallest, row_hash
 from ridgeline.operators.scaling import min_max, scaled
+from ridgeline.session import ship_package
 
 EULER_GAMMA = 0.5772156649015329
 
@@ -81,11 +82,12 @@ def fit_isolation_trees(sample: DataFrame, cols: list[str], seed: int, sample_si
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree = int(pdf["tree"].iloc[0])
         rng = np.random.default_rng([seed, tree])
-        pts = pdf[cols].to_numpy(dtype=float)
+        pts = pdf.sort_values(cols)[cols].to_numpy(dtype=float)
         nodes = _grow_tree(pts, rng, max_depth)
         return pd.DataFrame([(tree, i, *n) for i, n in enumerate(nodes)],
                             columns=["tree", "node", "feature", "threshold", "left", "right", "size", "depth"])
 
+    ship_package(sample.sparkSession)
     return sample.groupBy("tree").applyInPandas(grow, TREE_SCHEMA).toPandas()
 
 
@@ -97,18 +99,14 @@ def isolation_scores(df: DataFrame, id_col: str, cols: list[str], n_trees: int =
     psi = min(sample_size, n)
     if n == 0:
         return df.sparkSession.createDataFrame([], f"{id_col} long, score double, is_outlier boolean")
-    if n * n_trees <= 4_000_000:
-        # Small input: each tree draws its own psi rows (trees x rows is bounded here).
-        pairs = data.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))).withColumn(
-            "_h", F.xxhash64(F.lit(seed), F.col("tree"), F.col(id_col)))
-        w = Window.partitionBy("tree").orderBy("_h", id_col)
-        sample = pairs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi)
-    else:
-        # Large input: one exact sample of n_trees * psi rows, dealt out to the trees in hash order.
-        picked = flag_smallest(data, n_trees * psi, seed, [id_col], "_p").filter("_p")
-        ranked = picked.withColumn("_h", row_hash(seed, [id_col])).withColumn(
-            "_r", F.row_number().over(Window.orderBy("_h", id_col)) - 1)
-        sample = ranked.withColumn("tree", (F.col("_r") % n_trees).cast("int"))
+    # The rows with the smallest hashes are numbered, and each tree draws its own psi of the numbers.
+    size = min(n, n_trees * sample_size)
+    picked = flag_smallest(data, size, seed, [id_col], "_p").filter("_p")
+    numbered = picked.withColumn("_h", row_hash(seed, [id_col])).withColumn(
+        "_r", F.row_number().over(Window.orderBy("_h", id_col)) - 1)
+    draws = [(tree, int(r)) for tree in range(n_trees)
+             for r in np.random.default_rng([seed, tree]).choice(size, psi, replace=False)]
+    sample = numbered.join(F.broadcast(df.sparkSession.createDataFrame(draws, "tree int, _r int")), "_r")
     nodes = fit_isolation_trees(sample.select("tree", *cols), cols, seed, psi)
     tree_arrays = []
     for _t, g in nodes.sort_values(["tree", "node"]).groupby("tree"):

@@ -261,7 +261,7 @@ def census_model_tuning(spark: SparkSession, data_dir: str, folds: int = 2, seed
 
     p = prepared(spark, data_dir)
     train = p.train.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), F.col("person_id")), F.lit(folds)).cast("int"))
-    ev = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC")
+    ev = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0)
     rows = []
     lr = LogisticRegression(featuresCol="features", labelCol="label")
     lr_grid = [(r, e, i) for r in (0.01, 0.5, 2.0) for e in (0.0, 0.5, 1.0) for i in (2, 5)]

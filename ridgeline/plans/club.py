@@ -54,7 +54,7 @@ def describe_catalog(spark: SparkSession, database: str) -> list[str]:
 def load_club_tables(spark: SparkSession, data_dir: str, database: str = "club") -> DataFrame:
     tables = {n: load(spark, data_dir, n) for n in CLUB_TABLES}
     counts = store_catalog_tables(spark, tables, database, work_dir(spark, "club"))
-    describe_catalog(spark, database)
+    print("\n".join(describe_catalog(spark, database)))
     return counts
 
 

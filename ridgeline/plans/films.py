@@ -165,21 +165,23 @@ def holdout_split(r: DataFrame, n: int, seed: int) -> DataFrame:
 
 
 # The frequency minimums of the rating study (1000 ratings per film, 200 per
-# user) remove every rating at small data sizes, and the hold-out must be
-# smaller than the table.  Model inputs therefore use the minimums below and a
-# hold-out of at most a tenth of the rows.
+# user) remove every rating at small data sizes, so model inputs use the
+# minimums below.
 MODEL_FILM_MIN = 0
 MODEL_USER_MIN = 0
-HOLDOUT_N = 100_000
 
 
-def rating_holdout_split(spark: SparkSession, data_dir: str, n: int = HOLDOUT_N, seed: int = 42,
+def rating_holdout_split(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42,
                          film_min: int = MODEL_FILM_MIN, user_min: int = MODEL_USER_MIN) -> DataFrame:
+    """Hold out exactly ``n`` ratings for testing; without ``n``, a tenth of them."""
     r = frequency_filter(ratings(spark, data_dir), film_min, user_min)
     path = _persist(r, "filtered-ratings")
     r = spark.read.parquet(path)
     rows = r.count()
-    n = min(n, max(1, rows // 10))
+    if n is None:
+        n = max(1, rows // 10)
+    elif n > rows:
+        raise ValueError(f"{n} ratings can't be held out of {rows}")
     split = holdout_split(r, n, seed)
     return spark.read.parquet(_persist(split, "holdout"))
 

@@ -10,7 +10,7 @@ k-means micro-clusters.  Silhouettes are exact (``operators.binary_clusters``).
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans, PowerIterationClustering
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,15 +23,18 @@ N_OFFERS = 32
 SEED = 42
 
 
+def all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "offer_responses").select(
+        F.regexp_replace("customer_name", r"^\s+|\s+$", "").alias("customer_name"), "offer_id")
+
+
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = load(spark, data_dir, "offer_responses")
-    return (r.select(F.regexp_replace("customer_name", r"^\s+|\s+$", "").alias("customer_name"), "offer_id")
-            .filter(F.col("offer_id").between(1, N_OFFERS)).distinct())
+    return all_responses(spark, data_dir).filter(F.col("offer_id").between(1, N_OFFERS)).distinct()
 
 
 def offer_response_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    per = responses(spark, data_dir).groupBy("customer_name").agg(
-        F.array_sort(F.collect_set("offer_id")).alias("offers_list"))
+    per = all_responses(spark, data_dir).groupBy("customer_name").agg(
+        F.collect_set(F.when(F.col("offer_id").between(1, N_OFFERS), F.col("offer_id"))).alias("offers_list"))
     vec = F.transform(F.sequence(F.lit(1), F.lit(N_OFFERS)),
                       lambda i: F.when(F.array_contains("offers_list", i), 1).otherwise(0))
     return per.select("customer_name", vec.alias("responses"), F.size("offers_list").cast("int").alias("offers"))
@@ -155,29 +158,28 @@ def density_segments(spark: SparkSession, data_dir: str, eps: float = 1.0, min_p
     return density_clusters(pts, "customer_name", "mask", eps, min_points, N_OFFERS)
 
 
-def spectral_segments(spark: SparkSession, data_dir: str, k: int = 5, radius: int = 2,
-                      seed: int = SEED) -> DataFrame:
-    """Power iteration clustering of the graph linking response patterns within ``radius`` flips.
+def spectral_segments(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
+    """Spectral clustering of all customers, with the number of shared offers as similarity.
 
-    Edge weight is exp(-d^2 / 2) for Euclidean distance d; customers take their
-    pattern's cluster.  Patterns with no neighbour are left unlabelled (-1).
+    The normalised similarity matrix is Y Y' for the response vectors divided by
+    the root of the customer's summed similarities, so its leading eigenvectors
+    follow from the 32 by 32 matrix Y' Y.  Customers are projected on them,
+    scaled to length one and grouped by k-means.
     """
-    from ridgeline.operators.binary_clusters import flip_masks
-
     pts = _points(spark, data_dir)
-    pats = pts.groupBy("mask").agg(F.count("*").alias("cnt"))
-    ids = pats.withColumn("pid", F.row_number().over(Window.orderBy("mask")).cast("bigint"))
-    flips = F.array(*[F.lit(int(f)).cast("bigint") for f in flip_masks(N_OFFERS, radius) if f])
-    near = ids.select("mask", "pid", F.explode(flips).alias("flip")).select(
-        "pid", F.col("mask").bitwiseXOR(F.col("flip")).alias("q"), F.bit_count("flip").alias("d2"))
-    edges = (near.join(ids.select(F.col("mask").alias("q"), F.col("pid").alias("dst")), "q")
-             .filter(F.col("pid") < F.col("dst"))
-             .select(F.col("pid").alias("src"), "dst", F.exp(-F.col("d2") / 2.0).alias("weight")))
-    assigned = PowerIterationClustering(k=k, maxIter=30, weightCol="weight", srcCol="src", dstCol="dst",
-                                        initMode="degree").assignClusters(edges)
-    lab = ids.join(assigned.select(F.col("id").alias("pid"), "cluster"), "pid", "left")
-    return (pts.join(lab.select("mask", "cluster"), "mask")
-            .select("customer_name", F.coalesce(F.col("cluster").cast("int"), F.lit(-1)).alias("cluster_id")))
+    popular = dict(pts.select(F.explode("positions").alias("offer")).groupBy("offer").count().collect())
+    similar = sum(F.col("x")[i - 1] * float(n) for i, n in sorted(popular.items()))
+    pts = pts.withColumn("similar", similar)
+    pairs = (pts.select("similar", "positions", F.explode("positions").alias("i")).select("similar", "i", F.explode("positions").alias("j"))
+             .groupBy("i", "j").agg(F.sum(1 / F.col("similar"))).collect())
+    inner = np.zeros((N_OFFERS, N_OFFERS))
+    for i, j, total in pairs:
+        inner[i - 1, j - 1] = total
+    axes = np.linalg.eigh(inner)[1][:, ::-1][:, :k]
+    placed = F.array(*[sum(F.col("x")[i] * float(axes[i, a]) for i in range(N_OFFERS)) for a in range(k)])
+    length = F.sqrt(F.aggregate("y", F.lit(0.0), lambda total, v: total + v * v))
+    near = pts.withColumn("y", placed).select("customer_name", F.transform("y", lambda v: v / length).alias("x"))
+    return kmeans_labels(near, k, seed)[0].select("customer_name", "cluster_id")
 
 
 def complete_linkage(centres: np.ndarray, groups: int) -> list[int]:
@@ -241,11 +243,12 @@ def clustering_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB).
 RESPONSE_MATRIX_SQL = """
-WITH r AS (SELECT DISTINCT regexp_replace(customer_name, '^\\s+|\\s+$', '', 'g') AS customer_name, offer_id
-           FROM offer_responses WHERE offer_id BETWEEN 1 AND 32)
+WITH r AS (SELECT DISTINCT regexp_replace(customer_name, '^\\s+|\\s+$', '', 'g') AS customer_name,
+                  CASE WHEN offer_id BETWEEN 1 AND 32 THEN offer_id END AS offer_id
+           FROM offer_responses)
 SELECT customer_name,
        list_transform(range(1, 33), lambda i: CAST(CASE WHEN list_contains(list(offer_id), i) THEN 1 ELSE 0 END AS INTEGER)) AS responses,
-       CAST(COUNT(*) AS INTEGER) AS offers
+       CAST(COUNT(offer_id) AS INTEGER) AS offers
 FROM r GROUP BY customer_name
 """
 

@@ -19,7 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridgeline.session import work_dir
+from ridgeline.session import ship_package, work_dir
 from ridgeline.sources.tables import load
 
 PRICE_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "volume"]
@@ -183,10 +183,9 @@ def adf_test(y: np.ndarray) -> tuple | None:
     if n < 4 or np.all(y == y[0]):
         return None
     maxlag = int(math.floor(12 * (n / 100.0) ** 0.25))
-    maxlag = min(maxlag, n // 2 - 2)
-    if maxlag < 0:
-        return None
     dy = np.diff(y)
+    if len(dy) - maxlag <= maxlag + 2:  # too short for the largest lag
+        return None
 
     def design(p: int, start: int):
         rows = range(start, len(dy))
@@ -231,6 +230,8 @@ def _training_series(spark, data_dir) -> DataFrame:
 
 
 def price_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    ship_package(spark)
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("trade_date")
         y = pdf["close"].to_numpy(dtype=float)
@@ -245,6 +246,8 @@ def price_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acf_values(y: np.ndarray, nlags: int) -> np.ndarray | None:
     y = np.asarray(y, dtype=float)
+    if np.all(y == y[0]):
+        return None
     m = y.mean()
     d = y - m
     denom = d @ d
@@ -272,6 +275,8 @@ ACF_SCHEMA = "ticker string, series string, lag int, acf double, pacf double, ba
 
 
 def price_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 40) -> DataFrame:
+    ship_package(spark)
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("trade_date")
         y = pdf["close"].to_numpy(dtype=float)
@@ -327,6 +332,7 @@ def price_walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return walk_forward(pdf)
 
+    ship_package(s.sparkSession)
     return s.groupBy("ticker").applyInPandas(run, "ticker string, trade_date date, actual double, forecast double")
 
 

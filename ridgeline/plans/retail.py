@@ -20,7 +20,7 @@ from ridgeline.functions import distributions as D
 from ridgeline.operators import outliers as O
 from ridgeline.operators.quantiles import interpolated_quantiles
 from ridgeline.operators.regression import coefficient_table, cross_products, fit_from_moments, fit_ols
-from ridgeline.session import work_dir
+from ridgeline.session import ship_package, work_dir
 from ridgeline.sources.tables import load
 
 MEASURES = ["sales", "quantity", "discount", "profit"]
@@ -176,7 +176,7 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
         c = F.col(f"`{f.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"n__{f.name}"))
         if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count_if(F.trim(c) == "").alias(f"b__{f.name}"))
+            aggs.append(F.count_if(c.rlike(r"(?U)^\s*$")).alias(f"b__{f.name}"))
             aggs.append(F.count_if(F.trim(c).isin("?", "-")).alias(f"p__{f.name}"))
     row = df.agg(*aggs).first()
     out = []
@@ -296,6 +296,8 @@ def influence(rows: DataFrame, fit) -> DataFrame:
     s_i = F.sqrt((F.lit(fit.rss) - F.col("residual") ** 2 / (1 - F.col("leverage"))) / F.lit(dfree))
     t = F.col("residual") / (s_i * F.sqrt(1 - F.col("leverage")))
 
+    ship_package(rows.sparkSession)
+
     @F.pandas_udf("double")
     def two_sided(tv: pd.Series) -> pd.Series:
         return pd.Series(D.t_two_sided_p_np(tv.to_numpy(dtype=float), dfree))

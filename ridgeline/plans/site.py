@@ -7,6 +7,7 @@ frontier loop and the counts - is DataFrame work.
 
 from __future__ import annotations
 
+import itertools
 from urllib.parse import urljoin, urlsplit, urlunsplit
 
 import pandas as pd
@@ -146,8 +147,12 @@ def link_records(url: str, html: str) -> list[tuple]:
             kind = "author"
         else:
             kind = "other"
-        dst = urljoin(url, a.attrs["href"])
-        out.append((url, dst, kind, normalise(dst)))
+        try:
+            dst = urljoin(url, a.attrs["href"])
+            key = normalise(dst)
+        except ValueError:  # an invalid address leads nowhere and is kept as written
+            dst = key = a.attrs["href"]
+        out.append((url, dst, kind, key))
     return out
 
 
@@ -174,13 +179,13 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("src_url", "dst_url", "kind", F.coalesce("stored", F.lit(False)).alias("stored")))
 
 
-def crawl(edges: DataFrame, stored: DataFrame, seeds: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def crawl(edges: DataFrame, stored: DataFrame, seeds: DataFrame) -> DataFrame:
     """Breadth-first reach over (src, dst) keys from seed keys; dead links reported, not followed."""
     visited = (seeds.join(stored, "key", "left")
                .select("key", F.lit(0).alias("depth"), F.coalesce("stored", F.lit(False)).alias("stored")))
     visited = checkpointed(visited)
     frontier = visited
-    for depth in range(1, max_rounds + 1):
+    for depth in itertools.count(1):
         nxt = (frontier.filter("stored").select(F.col("key").alias("src")).join(edges, "src")
                .select(F.col("dst").alias("key")).distinct()
                .join(visited.select("key"), "key", "left_anti")
@@ -191,7 +196,6 @@ def crawl(edges: DataFrame, stored: DataFrame, seeds: DataFrame, max_rounds: int
             return visited
         visited = checkpointed(visited.unionByName(nxt))
         frontier = nxt
-    raise RuntimeError("crawl did not finish within the round limit")
 
 
 def crawl_reachable_pages(spark: SparkSession, data_dir: str, tag: str | None = None) -> DataFrame:
