@@ -45,10 +45,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet into a fresh work folder and read it back: lineage ends there."""
+def written(df: DataFrame, name: str, **options: str | int) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh work folder and read it back: lineage ends there.
+
+    ``options`` go to the writer.
+    """
     path = f"{work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

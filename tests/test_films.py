@@ -90,7 +90,7 @@ def test_holdout_and_models(spark, data_dir):
     split = Q.rating_holdout_split(spark, data_dir)
     rows = split.count()
     n_test = split.filter("split = 'test'").count()
-    assert n_test == min(Q.HOLDOUT_N, rows // 10)
+    assert n_test == max(1, rows // 10)
     again = Q.rating_holdout_split(spark, data_dir)
     assert sorted(split.collect()) == sorted(again.collect())
     base = Q.rating_baseline_evaluation(spark, data_dir).toPandas()
