@@ -45,11 +45,11 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """Store the word positions of every whole text; null has no words.
 
     Words are runs of digits, letters a-z (after lower-casing A-Z) and
-    non-ASCII characters.
+    non-ASCII characters.  Row groups are small because a row is megabytes long.
     """
     ship_package(docs.sparkSession)
     return written(docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-                   .mapInArrow(_segments, SEGMENT_SCHEMA), "phrase-index")
+                   .mapInArrow(_segments, SEGMENT_SCHEMA), "phrase-index", **{"parquet.block.size": 16 << 20})
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
