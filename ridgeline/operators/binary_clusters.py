@@ -11,6 +11,9 @@ where Z counts cluster members whose support contains U and has size s, and
 g is a fixed finite-difference table of the square root (Moebius inversion
 over subsets).  Both sides are equi-joins on the mask U, so the work is
 linear in customers times 2^(support size): no pairwise product is formed.
+A vector with more than half of the positions is listed by the positions that it
+lacks.  Two vectors of which one is so listed differ in all positions but those in
+which the listed sets differ, so g has a second form and the result stays exact.
 
 Density clustering links customers whose masks differ in at most r = eps^2
 positions; neighbour masks are generated by flipping up to r bits and joined
@@ -25,8 +28,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MAX_SUPPORT = 20
-
 
 def mask_column(positions: F.Column) -> F.Column:
     """Bit mask (bit i-1 for position i) of an array of 1-based positions."""
@@ -44,7 +45,7 @@ def _submasks(positions: F.Column) -> F.Column:
     idx = F.sequence(F.lit(0).cast("bigint"), _bit(n) - 1)
 
     def subset(j):
-        bits = F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0).cast("bigint"),
+        bits = F.aggregate(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), F.lit(0).cast("bigint"),
                            lambda acc, i: acc.bitwiseOR(
                                F.when(F.floor(j / _bit(i)) % 2 == 1, _bit(positions[i] - 1))
                                .otherwise(F.lit(0).cast("bigint"))))
@@ -54,27 +55,38 @@ def _submasks(positions: F.Column) -> F.Column:
 
 
 def _difference_table(spark: SparkSession, width: int) -> DataFrame:
+    """Finite differences of the distance for listed sets of sizes a and s; ``apart``: one of the two is a complement."""
     rows = []
-    for u in range(width + 1):
-        for a in range(u, width + 1):
-            for s in range(u, width + 1):
-                g = sum(math.comb(u, j) * (-1) ** (u - j) * math.sqrt(a + s - 2 * j) for j in range(u + 1))
-                rows.append((u, a, s, g))
-    return spark.createDataFrame(rows, "usize int, a int, s int, g double")
+    half = width // 2
+    for u in range(half + 1):
+        for a in range(u, half + 1):
+            for s in range(u, half + 1):
+                for apart in (False, True):
+                    differing = [a + s - 2 * j for j in range(u + 1)]
+                    g = sum(math.comb(u, j) * (-1) ** (u - j) * math.sqrt(width - x if apart else x)
+                            for j, x in enumerate(differing))
+                    rows.append((u, a, s, apart, g))
+    return spark.createDataFrame(rows, "usize int, a int, s int, apart boolean, g double")
 
 
 def distance_sums(points: DataFrame, id_col: str, pos_col: str, label_col: str, width: int) -> DataFrame:
     """(id, label, cluster, total distance from the point to that cluster's members, cluster size)."""
     spark = points.sparkSession
-    longest = points.agg(F.max(F.size(pos_col))).first()[0] or 0
-    if longest > MAX_SUPPORT:
-        raise ValueError(f"supports of up to {MAX_SUPPORT} positions are supported, found {longest}")
-    base = points.select(id_col, label_col, F.col(pos_col).alias("pos"), F.size(pos_col).alias("a"))
-    subs = base.select(id_col, label_col, "a", F.inline(_submasks(F.col("pos"))))
-    z = (subs.groupBy(F.col(label_col).alias("cluster"), "u", F.col("a").alias("s"))
+    many = F.size(pos_col) > width // 2
+    lacking = F.array_except(F.sequence(F.lit(1), F.lit(width)), F.col(pos_col).cast("array<int>"))
+    base = points.select(id_col, label_col, many.alias("inverted"),
+                         F.when(many, lacking).otherwise(F.col(pos_col).cast("array<int>")).alias("pos"))
+    subs = base.select(id_col, label_col, "inverted", F.size("pos").alias("a"), F.inline(_submasks(F.col("pos"))))
+    z = (subs.groupBy(F.col(label_col).alias("cluster"), "u", "usize", F.col("a").alias("s"),
+                      F.col("inverted").alias("z_inverted"))
          .agg(F.count("*").alias("z")))
     g = F.broadcast(_difference_table(spark, width))
-    joined = (subs.join(z, "u").join(g, ["usize", "a", "s"])
+    # Nearly every point has the subsets of no or one position: their counts are a
+    # small table (width + 1 masks), which goes to the points instead.
+    common = subs.filter("usize <= 1").join(F.broadcast(z.filter("usize <= 1").drop("usize")), "u")
+    rare = subs.filter("usize > 1").join(z.filter("usize > 1").drop("usize"), "u")
+    joined = (common.unionByName(rare).withColumn("apart", F.col("inverted") != F.col("z_inverted"))
+              .join(g, ["usize", "a", "s", "apart"])
               .groupBy(id_col, label_col, "cluster").agg(F.sum(F.col("z") * F.col("g")).alias("dist_sum")))
     sizes = points.groupBy(F.col(label_col).alias("cluster")).agg(F.count("*").alias("cluster_size"))
     return joined.join(sizes, "cluster")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+                                       LogisticRegressionModel, RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -87,6 +87,28 @@ def census_marital_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.round(_share(ms == "Never-married"), 2).alias("bachelor_rate"))
 
 
+def education_rates_over_files(spark: SparkSession, folder: str, table: str = "census_files",
+                               view: str = "occupation_rates") -> DataFrame:
+    """Per education, the highest and mean never-married rate of its people's occupations.
+
+    ``folder`` holds survey CSV files with a header.  A table with declared
+    types stands over the files where they are; the rates per occupation become
+    a view, and SQL joins people to it, null occupations included.
+    """
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CENSUS_SCHEMA.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"""CREATE TABLE {table} ({columns}) USING csv OPTIONS (header 'true', quote '"', escape '"')
+                  LOCATION '{folder}'""")
+    spark.sql(f"""
+        SELECT nullif(trim(occupation), '?') AS occupation,
+               round(avg(if(trim(marital_status) = 'Never-married', 1.0D, 0.0D)), 2) AS bachelor_rate
+        FROM {table} GROUP BY 1""").createOrReplaceTempView(view)
+    return spark.sql(f"""
+        SELECT nullif(trim(c.education), '?') AS education, count(*) AS people,
+               max(r.bachelor_rate) AS top_bachelor_rate, avg(r.bachelor_rate) AS mean_bachelor_rate
+        FROM {table} c JOIN {view} r ON nullif(trim(c.occupation), '?') <=> r.occupation GROUP BY 1""")
+
+
 def census_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     c = census(spark, data_dir)
     parts = []
@@ -188,6 +210,33 @@ def census_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.when(prob >= threshold, 1.0).otherwise(0.0).alias("prediction"))
 
 
+def store_income_model(p: Prepared, folder: str) -> None:
+    """Fit the logistic model and store it in ``folder`` with its category levels and threshold."""
+    model = LogisticRegression(maxIter=10, featuresCol="features", labelCol="label").fit(p.train)
+    model.save(f"{folder}/model")
+    threshold = p.train.agg(F.avg("label")).first()[0]
+    p.train.sparkSession.createDataFrame(
+        [(p.layout.levels, threshold)], "levels map<string, array<string>>, threshold double"
+    ).write.parquet(f"{folder}/preparation")
+
+
+def score_income(people: DataFrame, folder: str) -> DataFrame:
+    """Score cleaned rows by the model stored in ``folder``; unseen categories count as none of the known ones."""
+    kept = people.sparkSession.read.parquet(f"{folder}/preparation").first()
+    rows = people.select("person_id", array_to_vector(FeatureLayout(kept.levels).array()).alias("features"))
+    scored = LogisticRegressionModel.load(f"{folder}/model").transform(rows)
+    prob = positive_probability(scored)
+    return scored.select("person_id", prob.alias("probability"),
+                         F.when(prob >= kept.threshold, 1.0).otherwise(0.0).alias("prediction"))
+
+
+def census_stored_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store the income model, then score every person from the stored folder, income unseen."""
+    folder = work_dir(spark, "income-model")
+    store_income_model(prepared(spark, data_dir), folder)
+    return score_income(census(spark, data_dir).drop("income", "label"), folder)
+
+
 def auc(scored: DataFrame, metric: str) -> float:
     ev = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
                                        metricName=metric, numBins=0)
@@ -313,16 +362,45 @@ def _accuracy(scored: DataFrame) -> float:
     return scored.agg(F.avg(F.when(F.col("prediction") == F.col("label"), 1.0).otherwise(0.0))).first()[0]
 
 
+def fitted_trees(p: Prepared, seed: int):
+    """The three tree models by name, each fitted when it is asked for."""
+    for name, est in (
+            ("decision_tree", DecisionTreeClassifier(maxDepth=6, seed=seed)),
+            ("random_forest", RandomForestClassifier(numTrees=300, maxDepth=8, seed=seed)),
+            ("boosted_trees", GBTClassifier(maxIter=100, maxDepth=3, seed=seed))):
+        yield name, est.setFeaturesCol("features").setLabelCol("label").fit(p.train)
+
+
+def class_report(scored: DataFrame) -> list[tuple[str, float, float, float, int]]:
+    """(class, precision, recall, f1, support) per income class, then macro and weighted means."""
+    n = {(r["label"], r["prediction"]): r["count"] for r in scored.groupBy("label", "prediction").count().collect()}
+
+    def div(a, b):
+        return a / b if b else 0.0
+
+    rows = []
+    for name, c in (("<=50K", 0.0), (">50K", 1.0)):
+        hit, missed, false = n.get((c, c), 0), n.get((c, 1 - c), 0), n.get((1 - c, c), 0)
+        precision, recall = div(hit, hit + false), div(hit, hit + missed)
+        rows.append((name, precision, recall, div(2 * precision * recall, precision + recall), hit + missed))
+    total = sum(r[4] for r in rows)
+    macro = [sum(r[i] for r in rows) / len(rows) for i in (1, 2, 3)]
+    weighted = [div(sum(r[i] * r[4] for r in rows), total) for i in (1, 2, 3)]
+    return [*rows, ("macro avg", *macro, total), ("weighted avg", *weighted, total)]
+
+
+def census_classification_report(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Precision, recall, F1 and support per income class on the test rows, for each tree model."""
+    p = prepared(spark, data_dir)
+    rows = [(name, *r) for name, m in fitted_trees(p, seed) for r in class_report(m.transform(p.test))]
+    return spark.createDataFrame(rows, "model string, class_name string, precision double, recall double, "
+                                 "f1 double, support bigint")
+
+
 def census_tree_leaderboard(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     p = prepared(spark, data_dir)
-    models = [
-        ("decision_tree", DecisionTreeClassifier(maxDepth=6, seed=seed)),
-        ("random_forest", RandomForestClassifier(numTrees=300, maxDepth=8, seed=seed)),
-        ("boosted_trees", GBTClassifier(maxIter=100, maxDepth=3, seed=seed)),
-    ]
     rows = []
-    for name, est in models:
-        m = est.setFeaturesCol("features").setLabelCol("label").fit(p.train)
+    for name, m in fitted_trees(p, seed):
         rows.append((name, _accuracy(m.transform(p.train)), _accuracy(m.transform(p.test))))
     return spark.createDataFrame(rows, "model string, train_accuracy double, test_accuracy double")
 

@@ -18,7 +18,7 @@ from ridgeline.operators.blocks import fill_from_headers
 from ridgeline.operators.indexing import dense_index
 from ridgeline.operators.sampling import flag_smallest
 from ridgeline.operators.similarity import pairs_above, similar_to, tfidf
-from ridgeline.session import work_dir
+from ridgeline.session import work_dir, written
 from ridgeline.sources.tables import load
 
 HEADER_PATTERN = r"^(\d+):$"
@@ -248,6 +248,44 @@ def film_factor_model(spark: SparkSession, data_dir: str, rank: int = 20, seed:
     return out
 
 
+def recommend_films(r: DataFrame, k: int = 10, rank: int = 10, reg: float = 0.1, max_iter: int = 10,
+                    seed: int = 42) -> DataFrame:
+    """For every user the ``k`` unrated films with the highest predicted rating: user_id, film_id, rank, predicted.
+
+    Users are served in classes by their number of ratings, up to 2^i each: of a
+    user's k + 2^i best films at least k are unrated, so lists stay as short
+    as the ratings themselves and no table of all users and films arises.
+    Equal predictions are ranked by film id among the films so listed.
+    """
+    users, films = dense_index(r, "user_id", "u"), dense_index(r, "film_id", "f")
+    idx = r.join(users, "user_id").join(films, "film_id").select(
+        F.col("u").cast("int").alias("u"), F.col("f").cast("int").alias("f"), "rating")
+    idx = written(idx, "recommend-input")
+    mu = idx.agg(F.avg("rating")).first()[0] or 0.0
+    seen = idx.select("u", "f").distinct()
+    heavy = seen.groupBy("u").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("size_class"))
+    heavy = written(heavy, "rater-classes")
+    model = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="u", itemCol="f", ratingCol="r", seed=seed).fit(
+        idx.withColumn("r", F.col("rating") - F.lit(mu)))
+    listed = None
+    for (c,) in heavy.select("size_class").distinct().orderBy("size_class").collect():
+        best = model.recommendForUserSubset(heavy.filter(F.col("size_class") == c), k + 2 ** c)
+        best = best.select("u", F.inline("recommendations"))
+        listed = best if listed is None else listed.unionByName(best)
+    if listed is None:
+        return r.sparkSession.createDataFrame([], "user_id bigint, film_id bigint, rank int, predicted double")
+    top = Window.partitionBy("u").orderBy(F.col("rating").desc(), "f")
+    return (listed.join(seen, ["u", "f"], "left_anti").withColumn("rank", F.row_number().over(top))
+            .filter(F.col("rank") <= k).join(users, "u").join(films, "f")
+            .select("user_id", "film_id", "rank", clip_rating(F.col("rating") + F.lit(mu)).alias("predicted")))
+
+
+def film_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    t = _titles(spark, data_dir).select(F.col("film_id").cast("bigint").alias("film_id"), "title")
+    return (recommend_films(ratings(spark, data_dir), k).join(t, "film_id", "left")
+            .select("user_id", "rank", "film_id", "title", "predicted"))
+
+
 # ------------------------------------------------------------------- descriptions
 
 def _normalised_title(c: F.Column) -> F.Column:
@@ -299,7 +337,11 @@ def rated_films_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_rating_model(spark: SparkSession, data_dir: str, factor_size: int = 8, max_iter: int = 30,
                         seed: int = 42) -> DataFrame:
-    """Factorization machine on one-hot user, one-hot film and the film's TF-IDF weights."""
+    """Factorization machine on one-hot user, one-hot film and the film's TF-IDF weights.
+
+    A tenth of the training ratings is kept from the fit.  It tells how much of
+    the predicted distance from the mean holds for new ratings, from none to all.
+    """
     from pyspark.ml.feature import OneHotEncoder, VectorAssembler
     from pyspark.ml.regression import FMRegressor
 
@@ -329,9 +371,14 @@ def hybrid_rating_model(spark: SparkSession, data_dir: str, factor_size: int = 8
     mean = train.agg(F.avg("label")).first()[0]
     fm = FMRegressor(factorSize=factor_size, maxIter=max_iter, seed=seed, stepSize=0.01,
                      regParam=0.01, solver="adamW", featuresCol="features", labelCol="label")
-    model = fm.fit(tr.withColumn("label", F.col("label") - F.lit(mean)))
+    tr = (tr.withColumn("label", F.col("label") - F.lit(mean))
+          .withColumn("held", F.pmod(F.xxhash64(F.lit(seed), "source_file", "line_no"), F.lit(10)) == 0))
+    model = fm.fit(tr.filter(~F.col("held")))
+    fit = model.transform(tr.filter("held")).agg(
+        F.sum(F.col("prediction") * F.col("label")).alias("xy"), F.sum(F.col("prediction") ** 2).alias("xx")).first()
+    share = min(1.0, max(0.0, fit.xy / fit.xx)) if fit.xx else 0.0
     pred = model.transform(te)
-    p = F.col("prediction") + F.lit(mean)
+    p = F.lit(share) * F.col("prediction") + F.lit(mean)
     return pred.select("source_file", "line_no", "user_id", "film_id", F.col("rating").alias("actual"),
                        clip_rating(F.when(F.isnan(p) | p.isNull(), F.lit(mean)).otherwise(p)).alias("predicted"))
 

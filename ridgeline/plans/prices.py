@@ -336,6 +336,41 @@ def price_walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     return s.groupBy("ticker").applyInPandas(run, "ticker string, trade_date date, actual double, forecast double")
 
 
+def next_closes(close: np.ndarray, horizon: int, order: int = 5) -> list[float | None]:
+    """Forecasts of the ``horizon`` closes after ``close`` by an AR(order) model of the differences.
+
+    All are None with fewer than 11 closes, or when the fit has no unique solution.
+    """
+    d = np.diff(close)
+    if len(close) < 11:
+        return [None] * horizon
+    lags = np.lib.stride_tricks.sliding_window_view(d[:-1], order)[:, ::-1]
+    a, _, rank, _ = np.linalg.lstsq(lags, d[order:], rcond=None)
+    if rank < order:
+        return [None] * horizon
+    recent, last, out = list(d[-order:][::-1]), close[-1], []
+    for _ in range(horizon):
+        step = float(a @ recent)
+        last = float(last + step)
+        recent = [step, *recent[:-1]]
+        out.append(last)
+    return out
+
+
+def price_next_days_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """Each ticker's closes for the ``horizon`` trading days after its last one."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("trade_date")
+        return pd.DataFrame({"ticker": pdf["ticker"].iloc[0], "step": range(1, horizon + 1),
+                             "last_date": pdf["trade_date"].iloc[-1],
+                             "forecast": next_closes(pdf["close"].to_numpy(dtype=float), horizon)})
+
+    ship_package(spark)
+    closes = daily_prices(spark, data_dir).select("ticker", "trade_date", "close")
+    return closes.groupBy("ticker").applyInPandas(run, "ticker string, step int, last_date date, forecast double")
+
+
 def price_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     f = price_walk_forward_forecast(spark, data_dir).filter(F.col("forecast").isNotNull())
     denom = F.abs("forecast") + F.abs("actual")
