@@ -1,7 +1,7 @@
 """Column expressions that parse web-server access-log lines.
 
 Every expression is a native Spark expression (regular expressions, string
-functions, ``try_make_timestamp_ntz``), so parsing stays inside whole-stage
+functions, casts), so parsing stays inside whole-stage
 code generation with no Python worker involved.
 """
 
@@ -19,7 +19,7 @@ HAS_SIZE_PATTERN = r"\s\d+\z"
 # The first double-quoted part holds "method path protocol".
 REQUEST_PATTERN = r'"([^"]*)"'
 # Bracketed time: dd/Mon/yyyy:HH:mm:ss, then a zone that is ignored.
-TIME_PATTERN = r"\[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})[^\]]*\]"
+TIME_PATTERN = r"\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2})[^\]]*\]"
 
 # English month abbreviations as they appear in the log, January first.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -59,23 +59,15 @@ def content_size(value: Column) -> Column:
 
 
 def log_time(value: Column) -> Column:
-    """Wall-clock request time (zone ignored); null when absent or not a real instant."""
-    month_map = F.create_map(*[x for i, m in enumerate(MONTHS, 1) for x in (F.lit(m), F.lit(i))])
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(value, TIME_PATTERN, i)
-
-    # A second of 60 would roll over into the next minute.
-    present = value.rlike(TIME_PATTERN) & (part(6) < "60")
-    ts = F.try_make_timestamp_ntz(
-        part(3).cast("int"),
-        F.try_element_at(month_map, part(2)),
-        part(1).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        part(6).cast("decimal(8,6)"),
-    )
-    return F.when(present, ts)
+    """Wall-clock request time (zone ignored); null when absent or not a real instant.
+
+    The stamp has a fixed width, so one match finds it and its parts are substrings.
+    """
+    stamp = F.regexp_extract(value, TIME_PATTERN, 1)
+    months = F.create_map(*[F.lit(x) for i, m in enumerate(MONTHS, 1) for x in (m, f"-{i:02d}-")])
+    month = F.try_element_at(months, F.substring(stamp, 4, 3))
+    return F.concat(F.substring(stamp, 8, 4), month, F.substring(stamp, 1, 2), F.lit(" "),
+                    F.substring(stamp, 13, 8)).try_cast("timestamp_ntz")
 
 
 PARSED_COLUMNS = [

@@ -1,65 +1,40 @@
 """Exact order statistics and quantiles without sorting everything in one task.
 
-Values are cut into range buckets by approximate quantile boundaries
-(``percentile_approx``), counted per bucket (a small table), and only the
-buckets that hold a wanted rank are resolved, by counting their distinct
-values and accumulating those counts.  Work is spread over all tasks; only
-bucket counts and the few answers reach the driver.
+Equal values are counted first, so that a frequent value is one row.  The
+distinct values are dealt over all tasks by range; the number of rows in each
+range, one small row per task, tells which range holds a wanted rank and where
+it lies there.  Only the few answers reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgeline.session import written
 
-def order_statistics(df: DataFrame, col: str, ranks: list[int], n: int | None = None,
-                     buckets: int = 512) -> dict[int, float]:
+
+def order_statistics(df: DataFrame, col: str, ranks: list[int]) -> dict[int, float]:
     """Values at 0-based ``ranks`` of the ascending non-null values of ``col``."""
-    vals = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull()
-                                                                  & ~F.isnan("v"))
-    if n is None:
-        n = vals.count()
-    wanted = sorted({int(r) for r in ranks if 0 <= r < n})
-    if not wanted:
+    spark = df.sparkSession
+    wanted = sorted({int(r) for r in ranks if r >= 0})
+    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    ranges = (values.groupBy("v").agg(F.count("*").alias("c")).repartitionByRange("v")
+              .withColumn("part", F.spark_partition_id()))
+    ranges = written(ranges, "value-ranges")
+    places, start = [], 0
+    for part, rows in sorted(ranges.groupBy("part").agg(F.sum("c")).collect()):
+        places += [(part, r - start, r) for r in wanted if start <= r < start + rows]
+        start += rows
+    if not places:
         return {}
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = vals.agg(F.percentile_approx("v", probs, 20 * buckets).alias("b")).first()["b"]
-    splits = [-math.inf] + sorted(set(float(b) for b in bounds)) + [math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(vals)
-    counts = sorted((int(r["bucket"]), int(r["c"])) for r in
-                    bucketed.groupBy("bucket").agg(F.count("*").alias("c")).collect())
-    offsets, start = {}, 0
-    for b, c in counts:
-        offsets[b] = (start, c)
-        start += c
-    need: dict[int, list[int]] = {}
-    for r in wanted:
-        for b, (o, c) in offsets.items():
-            if o <= r < o + c:
-                need.setdefault(b, []).append(r - o)
-                break
-    per_value = (bucketed.filter(F.col("bucket").isin(list(need)))
-                 .groupBy("bucket", "v").agg(F.count("*").alias("c")))
-    w = Window.partitionBy("bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_value.withColumn("hi", F.sum("c").over(w)).withColumn("lo", F.col("hi") - F.col("c"))
-    conds = None
-    for b, locals_ in need.items():
-        for lr in locals_:
-            cnd = (F.col("bucket") == b) & (F.col("lo") <= lr) & (F.col("hi") > lr)
-            conds = cnd if conds is None else conds | cnd
-    hits = cum.filter(conds).select("bucket", "v", "lo", "hi").collect()
-    out = {}
-    for b, locals_ in need.items():
-        o = offsets[b][0]
-        for lr in locals_:
-            for h in hits:
-                if h["bucket"] == b and h["lo"] <= lr < h["hi"]:
-                    out[o + lr] = float(h["v"])
-    return out
+    places = F.broadcast(spark.createDataFrame(places, "part int, place bigint, rank bigint"))
+    running = F.sum("c").over(Window.partitionBy("part").orderBy("v"))
+    found = (ranges.join(places.select("part").distinct(), "part", "left_semi").withColumn("upto", running)
+             .join(places, "part").filter("place < upto AND place >= upto - c"))
+    return {r.rank: r.v for r in found.select("rank", "v").collect()}
 
 
 def interpolated_quantiles(df: DataFrame, col: str, probs, n: int | None = None) -> dict[float, float | None]:
@@ -72,7 +47,7 @@ def interpolated_quantiles(df: DataFrame, col: str, probs, n: int | None = None)
     for p in probs:
         pos = p * (n - 1)
         ranks += [math.floor(pos), math.ceil(pos)]
-    stats = order_statistics(df, col, ranks, n)
+    stats = order_statistics(df, col, ranks)
     out = {}
     for p in probs:
         pos = p * (n - 1)
@@ -89,4 +64,4 @@ def rank_threshold(df: DataFrame, col: str, share: float, n: int | None = None)
     if n == 0:
         return None
     r = max(1, math.ceil(share * n)) - 1
-    return order_statistics(df, col, [r], n)[r]
+    return order_statistics(df, col, [r])[r]

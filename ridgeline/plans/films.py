@@ -207,7 +207,25 @@ def clip_rating(c: F.Column, lo: float = 1.0, hi: float = 5.0) -> F.Column:
     return F.when(c < lo, lo).when(c > hi, hi).otherwise(c)
 
 
-def rating_biases(train: DataFrame, lam: float = 100.0) -> tuple[float, DataFrame, DataFrame]:
+def validation_tenth() -> F.Column:
+    """Marks a fixed tenth of the ratings, by their place in the files."""
+    return F.pmod(F.xxhash64(F.lit("validation"), "source_file", "line_no"), F.lit(10)) == 0
+
+
+def reliable_share(scored: DataFrame, guess: F.Column, actual: F.Column) -> float:
+    """How much of a centred ``guess`` to believe, told by rows that its model has not seen.
+
+    It is the least-squares factor from guess to actual, shrunk by the part that
+    chance explains: a guess without any signal gets a share of 0 or close to it.
+    """
+    t = scored.agg(F.sum(guess * actual).alias("xy"), F.sum(guess * guess).alias("xx"),
+                   F.avg(actual * actual).alias("noise")).first()
+    if not t.xx or t.xy <= 0:
+        return 0.0
+    return t.xy / t.xx * max(0.0, 1.0 - t.noise * t.xx / t.xy ** 2)
+
+
+def rating_biases(train: DataFrame, lam: float = 25.0) -> tuple[float, DataFrame, DataFrame]:
     """Global mean plus shrunken film and user offsets (regularised means of residuals)."""
     mu = train.agg(F.avg("rating")).first()[0]
     film_b = train.groupBy("f").agg((F.sum(F.col("rating") - mu) / (F.count("*") + lam)).alias("bf"))
@@ -216,36 +234,45 @@ def rating_biases(train: DataFrame, lam: float = 100.0) -> tuple[float, DataFram
     return mu, film_b, user_b
 
 
-def film_factor_model(spark: SparkSession, data_dir: str, rank: int = 20, seed: int = 42,
-                      max_iter: int = 15, reg: float = 0.5, m: float = 1000.0) -> DataFrame:
-    """Biases plus alternating-least-squares factors of the residual rating.
+def factor_predictions(s: DataFrame, rank: int = 20, seed: int = 42, max_iter: int = 15, reg: float = 0.1,
+                       m: float = 1000.0) -> DataFrame:
+    """Predicted ratings of the test rows of ``s``: offsets plus alternating-least-squares factors.
 
-    rating ~ mean + film offset + user offset + <user factors, film factors>.
-    Users or films unseen in training fall back to the film's weighted score
+    rating ~ mean + a (film offset + user offset) + b <user factors, film factors>.
+    A tenth of the training ratings is kept from the fit; it tells a and b.
+    Users or films unseen in the fit fall back to the film's weighted score
     over training rows, or the training mean for unseen films.
     """
-    s = rating_holdout_split(spark, data_dir)
     users = dense_index(s, "user_id", "u")
     films = dense_index(s, "film_id", "f")
     idx = s.join(users, "user_id").join(films, "film_id").select(
-        "source_file", "line_no", "user_id", "film_id", "rating", "split",
-        F.col("u").cast("int").alias("u"), F.col("f").cast("int").alias("f"))
-    idx = spark.read.parquet(_persist(idx, "indexed"))
-    train, test = idx.filter(F.col("split") == "train"), idx.filter(F.col("split") == "test")
+        "source_file", "line_no", "user_id", "film_id", "rating", F.col("u").cast("int").alias("u"),
+        F.col("f").cast("int").alias("f"),
+        F.when(F.col("split") == "test", "test").when(validation_tenth(), "validation").otherwise("train").alias("split"))
+    idx = written(idx, "indexed-ratings")
+    train = idx.filter("split = 'train'")
     mu, film_b, user_b = rating_biases(train)
-    resid = (train.join(film_b, "f").join(user_b, "u")
-             .withColumn("r", F.col("rating") - F.lit(mu) - F.col("bf") - F.col("bu")))
+    offset = F.col("bf") + F.col("bu")
+    resid = train.join(film_b, "f").join(user_b, "u").withColumn("r", F.col("rating") - F.lit(mu) - offset)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="u", itemCol="f", ratingCol="r",
               seed=seed, coldStartStrategy="nan", nonnegative=False)
-    model = als.fit(resid)
-    pred = model.transform(test.join(film_b, "f", "left").join(user_b, "u", "left"))
-    fallback = weighted_scores(train.select("film_id", "rating"), m).select("film_id", F.col("score").alias("fb"))
+    pred = als.fit(resid).transform(idx.filter("split != 'train'").join(film_b, "f", "left").join(user_b, "u", "left"))
+    pred = written(pred, "factor-predictions")
     seen = F.col("bf").isNotNull() & F.col("bu").isNotNull() & ~F.isnan("prediction")
-    est = F.lit(mu) + F.col("bf") + F.col("bu") + F.col("prediction")
-    out = pred.join(fallback, "film_id", "left").select(
+    unfitted = pred.filter(seen & (F.col("split") == "validation"))
+    centred = F.col("rating") - F.lit(mu)
+    a = reliable_share(unfitted, offset, centred)
+    b = reliable_share(unfitted, F.col("prediction"), centred - F.lit(a) * offset)
+    est = F.lit(mu) + F.lit(a) * offset + F.lit(b) * F.col("prediction")
+    fallback = weighted_scores(idx.filter("split != 'test'"), m).select("film_id", F.col("score").alias("fb"))
+    return pred.filter("split = 'test'").join(fallback, "film_id", "left").select(
         "source_file", "line_no", "user_id", "film_id", F.col("rating").alias("actual"),
         clip_rating(F.when(seen, est).otherwise(F.coalesce("fb", F.lit(mu)))).alias("predicted"))
-    return out
+
+
+def film_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted ratings of the held-out rows by offsets and factors."""
+    return factor_predictions(rating_holdout_split(spark, data_dir))
 
 
 def recommend_films(r: DataFrame, k: int = 10, rank: int = 10, reg: float = 0.1, max_iter: int = 10,
@@ -335,22 +362,21 @@ def rated_films_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.join(terms, "film_id").select("source_file", "line_no", "user_id", "film_id", "rating", "split", "terms")
 
 
-def hybrid_rating_model(spark: SparkSession, data_dir: str, factor_size: int = 8, max_iter: int = 30,
-                        seed: int = 42) -> DataFrame:
-    """Factorization machine on one-hot user, one-hot film and the film's TF-IDF weights.
+def hybrid_predictions(rated: DataFrame, w: DataFrame, factor_size: int = 8, max_iter: int = 30,
+                       seed: int = 42) -> DataFrame:
+    """Predicted ratings of the test rows of ``rated``, with term weights ``w`` (film_id, term, weight).
 
+    Factorization machine on one-hot user, one-hot film and the film's TF-IDF weights.
     A tenth of the training ratings is kept from the fit.  It tells how much of
-    the predicted distance from the mean holds for new ratings, from none to all.
+    the predicted distance from the mean holds for new ratings.
     """
     from pyspark.ml.feature import OneHotEncoder, VectorAssembler
     from pyspark.ml.regression import FMRegressor
 
     from ridgeline.operators.vectors import sparse_vectors
 
-    rated = rated_films_with_text(spark, data_dir)
     users = dense_index(rated, "user_id", "u")
     films = dense_index(rated, "film_id", "f")
-    w = film_text_tfidf(spark, data_dir)
     hashed = w.withColumn("th", F.xxhash64("term"))
     terms = dense_index(hashed, "th", "ti")
     tw = hashed.join(terms, "th")
@@ -359,7 +385,7 @@ def hybrid_rating_model(spark: SparkSession, data_dir: str, factor_size: int = 8
                          "film_id", "ti", "weight", n_terms, "text_vec")
     data = (rated.join(users, "user_id").join(films, "film_id").join(vec, "film_id")
             .withColumn("label", F.col("rating").cast("double")))
-    data = spark.read.parquet(_persist(data, "hybrid-input"))
+    data = written(data, "hybrid-input")
     enc = OneHotEncoder(inputCols=["u", "f"], outputCols=["u_vec", "f_vec"], dropLast=False,
                         handleInvalid="keep")
     train = data.filter(F.col("split") == "train")
@@ -371,18 +397,20 @@ def hybrid_rating_model(spark: SparkSession, data_dir: str, factor_size: int = 8
     mean = train.agg(F.avg("label")).first()[0]
     fm = FMRegressor(factorSize=factor_size, maxIter=max_iter, seed=seed, stepSize=0.01,
                      regParam=0.01, solver="adamW", featuresCol="features", labelCol="label")
-    tr = (tr.withColumn("label", F.col("label") - F.lit(mean))
-          .withColumn("held", F.pmod(F.xxhash64(F.lit(seed), "source_file", "line_no"), F.lit(10)) == 0))
+    tr = tr.withColumn("label", F.col("label") - F.lit(mean)).withColumn("held", validation_tenth())
     model = fm.fit(tr.filter(~F.col("held")))
-    fit = model.transform(tr.filter("held")).agg(
-        F.sum(F.col("prediction") * F.col("label")).alias("xy"), F.sum(F.col("prediction") ** 2).alias("xx")).first()
-    share = min(1.0, max(0.0, fit.xy / fit.xx)) if fit.xx else 0.0
+    share = reliable_share(model.transform(tr.filter("held")), F.col("prediction"), F.col("label"))
     pred = model.transform(te)
     p = F.lit(share) * F.col("prediction") + F.lit(mean)
     return pred.select("source_file", "line_no", "user_id", "film_id", F.col("rating").alias("actual"),
                        clip_rating(F.when(F.isnan(p) | p.isNull(), F.lit(mean)).otherwise(p)).alias("predicted"))
 
 
+def hybrid_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted ratings of the held-out rows by users, films and descriptions together."""
+    return hybrid_predictions(rated_films_with_text(spark, data_dir), film_text_tfidf(spark, data_dir))
+
+
 def film_decade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _titles(spark, data_dir).filter(F.col("release_year").isNotNull())
     return t.groupBy((F.floor(F.col("release_year") / 10) * 10).cast("int").alias("decade")).agg(

@@ -7,7 +7,6 @@ frontier loop and the counts - is DataFrame work.
 
 from __future__ import annotations
 
-import itertools
 from urllib.parse import urljoin, urlsplit, urlunsplit
 
 import pandas as pd
@@ -179,23 +178,38 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("src_url", "dst_url", "kind", F.coalesce("stored", F.lit(False)).alias("stored")))
 
 
+def next_page_jumps(edges: DataFrame) -> DataFrame:
+    """Links that leap 2, 4, 8, ... pages along next-page links: src, dst, steps."""
+    pages = edges.select("src").distinct().count()
+    jump = checkpointed(edges.filter("is_next").groupBy("src").agg(F.min("dst").alias("dst"), F.lit(1).alias("steps")))
+    jumps, steps = jump.limit(0), 2
+    while steps <= pages:  # a longer leap could only go round in a circle
+        onward = jump.select(F.col("src").alias("dst"), F.col("dst").alias("end"))
+        jump = checkpointed(jump.join(onward, "dst").select("src", F.col("end").alias("dst"), F.lit(steps).alias("steps")))
+        if jump.isEmpty():
+            break
+        jumps, steps = jumps.unionByName(jump), steps * 2
+    return jumps
+
+
 def crawl(edges: DataFrame, stored: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Breadth-first reach over (src, dst) keys from seed keys; dead links reported, not followed."""
-    visited = (seeds.join(stored, "key", "left")
-               .select("key", F.lit(0).alias("depth"), F.coalesce("stored", F.lit(False)).alias("stored")))
-    visited = checkpointed(visited)
-    frontier = visited
-    for depth in itertools.count(1):
-        nxt = (frontier.filter("stored").select(F.col("key").alias("src")).join(edges, "src")
-               .select(F.col("dst").alias("key")).distinct()
-               .join(visited.select("key"), "key", "left_anti")
-               .join(stored, "key", "left")
-               .select("key", F.lit(depth).alias("depth"), F.coalesce("stored", F.lit(False)).alias("stored")))
-        nxt = checkpointed(nxt)
-        if nxt.isEmpty():
-            return visited
-        visited = checkpointed(visited.unionByName(nxt))
-        frontier = nxt
+    """Fewest links from the seed keys to every key within reach; dead links are reported, not followed.
+
+    ``edges`` holds src, dst and is_next.  Leaps of doubling length along
+    next-page links reach the end of a list of n pages in about log2(n) rounds;
+    a page whose depth falls passes the lower depth on, until no depth changes.
+    """
+    edges = checkpointed(edges.join(stored.select(F.col("key").alias("src")), "src", "left_semi"))
+    links = checkpointed(edges.select("src", "dst", F.lit(1).alias("steps")).unionByName(next_page_jumps(edges)))
+    reached = checkpointed(seeds.select("key", F.lit(0).alias("depth"), F.lit(True).alias("changed")).distinct())
+    while not reached.filter("changed").isEmpty():
+        found = (reached.filter("changed").join(links, F.col("key") == F.col("src"))
+                 .groupBy(F.col("dst").alias("key")).agg(F.min(F.col("depth") + F.col("steps")).alias("new_depth")))
+        shorter = F.col("depth").isNull() | (F.col("new_depth") < F.col("depth"))
+        reached = checkpointed(reached.drop("changed").join(found, "key", "full").select(
+            "key", F.least("depth", "new_depth").alias("depth"),
+            (F.col("new_depth").isNotNull() & shorter).alias("changed")))
+    return reached.join(stored, "key", "left").select("key", "depth", F.coalesce("stored", F.lit(False)).alias("stored"))
 
 
 def crawl_reachable_pages(spark: SparkSession, data_dir: str, tag: str | None = None) -> DataFrame:
@@ -204,7 +218,8 @@ def crawl_reachable_pages(spark: SparkSession, data_dir: str, tag: str | None =
     keys = pages.select(_normalise_udf("url").alias("key"), "url")
     stored = keys.select("key").distinct().withColumn("stored", F.lit(True))
     links = link_graph(pages).filter(F.col("kind").isin("next", "author"))
-    edges = links.select(_normalise_udf("src_url").alias("src"), F.col("dst_key").alias("dst")).distinct()
+    edges = (links.groupBy(_normalise_udf("src_url").alias("src"), F.col("dst_key").alias("dst"))
+             .agg(F.bool_or(F.col("kind") == "next").alias("is_next")))
     seed_path = f"/tag/{tag}/page/1" if tag else "/page/1"
     hosts = pages.select(F.try_parse_url("url", F.lit("PROTOCOL")).alias("p"),
                          F.try_parse_url("url", F.lit("HOST")).alias("h")).distinct()

@@ -107,12 +107,30 @@ def test_holdout_and_models(spark, data_dir):
     assert len(hy) == len(rated[rated["split"] == "test"])
 
 
-@pytest.mark.xfail(reason="the ratings in the test tables carry no user or film signal, "
-                          "so no model beats the training mean by RMSE", strict=False)
-def test_models_beat_the_training_mean(spark, data_dir):
-    split = Q.rating_holdout_split(spark, data_dir).toPandas()
-    test = split[split["split"] == "test"]
-    mean = split[split["split"] == "train"]["rating"].mean()
-    global_rmse = math.sqrt(((test["rating"] - mean) ** 2).mean())
-    fm = Q.film_factor_model(spark, data_dir).toPandas()
-    assert math.sqrt(((fm["actual"] - fm["predicted"]) ** 2).mean()) < global_rmse
+def _rmse(frame, predicted="predicted"):
+    return math.sqrt(((frame["actual"] - frame[predicted]) ** 2).mean())
+
+
+def test_models_stay_near_the_mean_without_signal(spark, data_dir):
+    train = Q.rating_holdout_split(spark, data_dir).filter("split = 'train'").toPandas()
+    for model in (Q.film_factor_model, Q.hybrid_rating_model):
+        found = model(spark, data_dir).toPandas().assign(mean=train["rating"].mean())
+        assert _rmse(found) < 1.01 * _rmse(found, "mean")
+
+
+def test_models_find_a_planted_pattern(spark):
+    # Made-up ratings: half of the users like the even films, the others the odd ones, and some users are strict.
+    rng = np.random.default_rng(5)
+    rows = []
+    for user in range(200):
+        for film in rng.choice(60, 30, replace=False).tolist():
+            likes = 1.2 if (user + film) % 2 == 0 else -1.2
+            rating = 3 + likes - (user % 5 == 0) + rng.normal(0, 0.4)
+            rows.append(("f", len(rows), user, film, int(min(5, max(1, round(rating)))), "test" if rng.random() < 0.1 else "train"))
+    rated = spark.createDataFrame(rows, "source_file string, line_no bigint, user_id bigint, film_id bigint, rating int, split string")
+    mean = np.mean([r[4] for r in rows if r[5] == "train"])
+    words = spark.createDataFrame([(f, ("even", "odd")[f % 2], 1.0) for f in range(60)], "film_id int, term string, weight double")
+    found = Q.factor_predictions(rated).toPandas().assign(mean=mean)
+    assert _rmse(found) < 0.6 * _rmse(found, "mean")
+    found = Q.hybrid_predictions(rated, words).toPandas().assign(mean=mean)
+    assert _rmse(found) < 0.95 * _rmse(found, "mean")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.html import parse
 from ridgeline.functions.logs import log_time
 from ridgeline.operators.outliers import isolation_scores
+from ridgeline.operators.quantiles import order_statistics
 from ridgeline.plans import films, offers, prices, retail, site
 
 
@@ -55,3 +56,13 @@ def test_isolation_forest_on_many_rows(spark):
     rows = spark.range(60_000).select("id", (F.rand(1) + F.when(F.col("id") % 200 == 7, 50 + F.rand(3)).otherwise(0)).alias("x"), F.rand(2).alias("y"))
     top = isolation_scores(rows, "id", ["x", "y"]).orderBy(F.desc("score")).first()
     assert top.id % 200 == 7
+
+
+def test_order_statistics_with_ties(spark):
+    rng = np.random.default_rng(3)
+    values = np.concatenate([np.full(4000, 7.5), rng.normal(0, 10, 3000), [-1e300, 1e300]])
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "v double").repartition(5)
+    ranks = [0, 1, 2500, 5000, len(values) - 1, len(values)]
+    want = np.sort(values)
+    assert order_statistics(df, "v", ranks) == {r: want[r] for r in ranks[:-1]}
+    assert order_statistics(df.filter("v > 1e301"), "v", [0]) == {}

@@ -60,3 +60,19 @@ def test_crawl_visits_each_page_once(spark, data_dir):
                         nxt.append(v)
         frontier = nxt
     assert dict(zip(out["url"], out["depth"])) == depth
+
+
+def test_long_lists_are_crawled_in_few_rounds(spark, monkeypatch):
+    steps = []
+    plain = Q.checkpointed
+    monkeypatch.setattr(Q, "checkpointed", lambda df: steps.append(1) or plain(df))
+    n = 5000
+    edges = [(f"p{i}", f"p{i + 1}", True) for i in range(n)] + [("p3", "a", False), ("a", "p4000", False), ("p7", "gone", False)]
+    edges += [("c0", "c1", True), ("c1", "c0", True), ("p9", "c1", False)]  # two pages that name each other as next
+    stored = spark.createDataFrame([(f"p{i}", True) for i in range(n)] + [("a", True), ("c0", True), ("c1", True)], "key string, stored boolean")
+    found = Q.crawl(spark.createDataFrame(edges, "src string, dst string, is_next boolean"), stored,
+                    spark.createDataFrame([("p0",)], "key string")).collect()
+    want = {f"p{i}": i if i < 4000 else i - 3995 for i in range(n + 1)} | {"a": 4, "gone": 8, "c1": 10, "c0": 11}
+    assert {r.key: r.depth for r in found} == want
+    assert {r.key for r in found if not r.stored} == {"gone", f"p{n}"}
+    assert len(found) == len(want) and len(steps) < 40
