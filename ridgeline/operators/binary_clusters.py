@@ -69,42 +69,48 @@ def _difference_table(spark: SparkSession, width: int) -> DataFrame:
     return spark.createDataFrame(rows, "usize int, a int, s int, apart boolean, g double")
 
 
-def distance_sums(points: DataFrame, id_col: str, pos_col: str, label_col: str, width: int) -> DataFrame:
-    """(id, label, cluster, total distance from the point to that cluster's members, cluster size)."""
+def distance_sums(points: DataFrame, id_col: str, pos_col: str, label_col: str, width: int,
+                  within: list[str]) -> DataFrame:
+    """(within, id, label, cluster, total distance from the point to that cluster's members, cluster size)."""
     spark = points.sparkSession
     many = F.size(pos_col) > width // 2
     lacking = F.array_except(F.sequence(F.lit(1), F.lit(width)), F.col(pos_col).cast("array<int>"))
-    base = points.select(id_col, label_col, many.alias("inverted"),
+    base = points.select(*within, id_col, label_col, many.alias("inverted"),
                          F.when(many, lacking).otherwise(F.col(pos_col).cast("array<int>")).alias("pos"))
-    subs = base.select(id_col, label_col, "inverted", F.size("pos").alias("a"), F.inline(_submasks(F.col("pos"))))
-    z = (subs.groupBy(F.col(label_col).alias("cluster"), "u", "usize", F.col("a").alias("s"),
+    subs = base.select(*within, id_col, label_col, "inverted", F.size("pos").alias("a"), F.inline(_submasks(F.col("pos"))))
+    z = (subs.groupBy(*within, F.col(label_col).alias("cluster"), "u", "usize", F.col("a").alias("s"),
                       F.col("inverted").alias("z_inverted"))
          .agg(F.count("*").alias("z")))
     g = F.broadcast(_difference_table(spark, width))
     # Nearly every point has the subsets of no or one position: their counts are a
     # small table (width + 1 masks), which goes to the points instead.
-    common = subs.filter("usize <= 1").join(F.broadcast(z.filter("usize <= 1").drop("usize")), "u")
-    rare = subs.filter("usize > 1").join(z.filter("usize > 1").drop("usize"), "u")
+    common = subs.filter("usize <= 1").join(F.broadcast(z.filter("usize <= 1").drop("usize")), [*within, "u"])
+    rare = subs.filter("usize > 1").join(z.filter("usize > 1").drop("usize"), [*within, "u"])
     joined = (common.unionByName(rare).withColumn("apart", F.col("inverted") != F.col("z_inverted"))
               .join(g, ["usize", "a", "s", "apart"])
-              .groupBy(id_col, label_col, "cluster").agg(F.sum(F.col("z") * F.col("g")).alias("dist_sum")))
-    sizes = points.groupBy(F.col(label_col).alias("cluster")).agg(F.count("*").alias("cluster_size"))
-    return joined.join(sizes, "cluster")
+              .groupBy(*within, id_col, label_col, "cluster").agg(F.sum(F.col("z") * F.col("g")).alias("dist_sum")))
+    sizes = points.groupBy(*within, F.col(label_col).alias("cluster")).agg(F.count("*").alias("cluster_size"))
+    return joined.join(sizes, [*within, "cluster"])
 
 
-def silhouettes(points: DataFrame, id_col: str, pos_col: str, label_col: str, width: int) -> DataFrame:
-    """Per point: a (mean distance to own cluster's others), b (nearest other cluster) and silhouette."""
-    d = distance_sums(points, id_col, pos_col, label_col, width)
+def silhouettes(points: DataFrame, id_col: str, pos_col: str, label_col: str, width: int,
+                within: tuple[str, ...] = ()) -> DataFrame:
+    """Silhouette of every point: its mean distance to its own cluster against the nearest other cluster.
+
+    Points that differ in the columns ``within`` belong to separate clusterings.
+    """
+    within = list(within)
+    d = distance_sums(points, id_col, pos_col, label_col, width, within)
     own = d.filter(F.col("cluster") == F.col(label_col)).select(
-        id_col, label_col, "cluster_size",
+        *within, id_col, label_col, "cluster_size",
         F.when(F.col("cluster_size") > 1, F.col("dist_sum") / (F.col("cluster_size") - 1)).alias("a"))
     other = (d.filter(F.col("cluster") != F.col(label_col))
-             .groupBy(id_col).agg(F.min(F.col("dist_sum") / F.col("cluster_size")).alias("b")))
-    s = own.join(other, id_col, "left")
+             .groupBy(*within, id_col).agg(F.min(F.col("dist_sum") / F.col("cluster_size")).alias("b")))
+    s = own.join(other, [*within, id_col], "left")
     sil = (F.when((F.col("cluster_size") <= 1) | F.col("b").isNull(), 0.0)
            .when((F.col("a") == 0) & (F.col("b") == 0), 0.0)
            .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b")))
-    return s.select(id_col, label_col, sil.alias("silhouette"))
+    return s.select(*within, id_col, label_col, sil.alias("silhouette"))
 
 
 def flip_masks(width: int, radius: int) -> list[int]:

@@ -9,6 +9,8 @@ k-means micro-clusters.  Silhouettes are exact (``operators.binary_clusters``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.binary_clusters import density_clusters, mask_column, silhouettes
-from ridgeline.session import work_dir
+from ridgeline.session import work_dir, written
 from ridgeline.sources.tables import load
 
 N_OFFERS = 32
@@ -126,14 +128,15 @@ def customer_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int = 19) -> DataFrame:
+    """Inertia and mean silhouette for every number of segments."""
     pts = _points(spark, data_dir)
-    rows = []
-    for k in range(k_min, k_max + 1):
-        labelled, model = kmeans_labels(pts, k)
-        labelled = spark.read.parquet(_persist(labelled.select("customer_name", "positions", "cluster_id"), "km"))
-        sil = silhouettes(labelled, "customer_name", "positions", "cluster_id", N_OFFERS)
-        rows.append((k, float(model.summary.trainingCost), sil.agg(F.avg("silhouette")).first()[0]))
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
+    sizes = range(k_min, k_max + 1)
+    fits = [kmeans_labels(pts, k) for k in sizes]
+    labelled = reduce(DataFrame.unionByName, (
+        df.select(F.lit(k).alias("k"), "customer_name", "positions", "cluster_id") for k, (df, _) in zip(sizes, fits)))
+    means = silhouettes(written(labelled, "elbow-labels"), "customer_name", "positions", "cluster_id", N_OFFERS, ("k",))
+    inertia = spark.createDataFrame([(k, float(m.summary.trainingCost)) for k, (_, m) in zip(sizes, fits)], "k int, inertia double")
+    return inertia.join(means.groupBy("k").agg(F.avg("silhouette").alias("silhouette")), "k")
 
 
 def _persist(df: DataFrame, name: str) -> str:

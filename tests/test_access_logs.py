@@ -44,3 +44,9 @@ def test_size_quantiles_rank_error(spark, data_dir):
         assert lo - 0.01 * n <= r.prob * n <= hi + 0.01 * n
         assert last is None or r.size >= last
         last = r.size
+
+
+def test_differing_copies_are_named(spark):
+    source = spark.createDataFrame([("a", None), ("a", None), ("b", 1)], "x string, y int")
+    copies = {"same": source.repartition(3), "fewer": source.distinct(), "other": source.fillna(0)}
+    assert Q.differing_copies(source, copies) == ["fewer", "other"]

@@ -88,6 +88,8 @@ def test_density_against_brute_force(spark, data_dir):
 def test_other_segmentations(spark, small_dir):
     elbow = Q.kmeans_elbow(spark, small_dir, 2, 4).toPandas()
     assert len(elbow) == 3 and elbow["silhouette"].between(-1, 1).all()
+    alone = Q.segment_silhouettes(spark, small_dir, 3).filter("customer_name IS NOT NULL").toPandas()["silhouette"].mean()
+    assert elbow.set_index("k")["silhouette"][3] == pytest.approx(alone)
     cmp_ = Q.clustering_comparison(spark, small_dir).toPandas()
     assert set(cmp_["method"]) == {"kmeans", "density", "spectral", "hierarchical"}
     assert cmp_["silhouette"].dropna().between(-1, 1).all()
