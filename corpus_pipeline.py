@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.exact_copies import exact_copies
+from ridgeline.llm.exact_copies import exact_copies, text_digest
 from ridgeline.llm.languages import UNKNOWN, identify_languages, reference_words
 from ridgeline.llm.near_copies import near_copies
 from ridgeline.llm.packing import pack_documents
@@ -32,11 +32,17 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one of each group of equal texts; a row that is there twice, id and all, is kept once."""
-    copies = written(exact_copies(docs).select("doc_id", "kept"), "copies")
-    kept = without(docs, copies.where("NOT kept"))
-    repeated = copies.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    """Keep one of each group of equal texts; documents without an id stay.
+
+    A document is known by its id and text together: a row that is there twice
+    is kept once, and different texts under one id are judged each on its own.
+    """
+    key = ["doc_id", "text_sha256"]
+    copies = written(exact_copies(docs).where("doc_id IS NOT NULL").groupBy(key).agg(
+        F.first("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).where("NOT kept OR rows > 1"), "copies")
+    keyed = docs.withColumn("text_sha256", text_digest(F.col("text")))
+    repeated = keyed.join(copies.where("kept"), key, "left_semi").dropDuplicates(key)
+    return keyed.join(copies, key, "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

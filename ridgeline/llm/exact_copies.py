@@ -16,6 +16,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 in hex that texts share when they are equal but for the case of A-Z; null counts as empty."""
+    return F.sha2(ascii_lower(F.coalesce(text, F.lit(""))), 256)
+
+
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  tracked: int = 4096, winners: int = 1024) -> DataFrame:
     """Group texts that are equal but for the case of A-Z; the largest id of a group stays.
@@ -29,8 +34,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256``.
     Null text counts as empty; an empty table gives an empty result.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    digests = written(docs.select(F.col(id_col).alias("doc_id"), F.unhex(F.sha2(ascii_lower(text), 256)).alias("digest")),
+    digests = written(docs.select(F.col(id_col).alias("doc_id"), F.unhex(text_digest(F.col(text_col))).alias("digest")),
                       "digests").withColumn("key", F.xxhash64("digest"))
 
     frequent = digests.agg(F.expr(f"approx_top_k(key, {winners}, {tracked})").alias("top")).select(F.explode("top.item").alias("key"))

@@ -294,3 +294,12 @@ def test_pipeline(spark, small_dir):
     assert odd.count() == odd.select("doc_id").distinct().count() > 100
     pieces = corpus_pipeline.run(spark, small_dir)
     assert pieces.agg({"length": "max"}).first()[0] <= 2048
+
+
+def test_distinct_texts_knows_documents_by_id_and_text(spark, small_dir):
+    import corpus_pipeline
+    rows = [(None, "no id"), (None, "no id either"), (None, "shared"), (1, "twice"), (1, "twice"), (2, "one text"), (2, "another text"),
+            (3, "shared"), (3, "only here"), (4, "Shared")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.distinct_texts(spark, docs, small_dir).collect()
+    assert Counter(map(tuple, kept)) == Counter(set(rows) - {(3, "shared")})
