@@ -12,8 +12,9 @@ threshold (three quarters).  Sets of sizes r and s can then differ in at most
   only by sets that hold little else.
 * The place of a shared listing bounds the sizes of the sets it can link: what
   comes before it is not shared.
-* Sets of up to 5 shingles can differ in one shingle at most, so they are listed
-  whole, together with their one-deletion neighbourhood.
+* Sets of up to 5 shingles link only with sets that hold one shingle more, and
+  only from 3 shingles on.  They are listed whole, and sets of 4 to 6 list what
+  remains without each one of their shingles.
 
 Equal sets are one class from the start, so copies never meet as pairs.  In each
 group of sets that share a listing all members are first compared with the one
@@ -35,8 +36,8 @@ from ridgeline.llm.components import components
 from ridgeline.llm.words import NON_BLANK, mix, row_blocks, shingle_codes, split_words, text_buffer
 from ridgeline.session import ship_package, written
 
-#: Sets up to this size are listed whole.
-SHORT = 7
+#: Sizes of the smallest and the largest sets that are listed whole.
+LEAST, SHORT = 3, 5
 #: Shingles whose frequency is known to all tasks (12 bytes each).
 COMMON = 1 << 19
 #: Slots of the bitmap that tells tasks which documents to hash again.
@@ -140,6 +141,8 @@ def listings(sets: ShingleSets, common: np.ndarray, levels: np.ndarray) -> tuple
 
     With ``i`` of its shingles before the shared one, a set of size r shares at
     most r - i of them, while a link with a set of size s needs 3 (r + s) / 7.
+    A set that is listed whole links to those with one shingle more, and these
+    not to each other, however many they are.
     """
     size, row = sets.sizes(), sets.rows()
     level = np.zeros(len(sets.codes), np.uint64)
@@ -149,16 +152,15 @@ def listings(sets: ShingleSets, common: np.ndarray, levels: np.ndarray) -> tuple
     ordered = np.sort((row.astype(np.uint64) << _ROW) | (level << np.uint64(43)) | (sets.codes >> np.uint64(5)))
     place = np.arange(len(ordered)) - sets.bounds[row]
     own = size[row]
-    chosen = (place <= own - -(-own * 3 // 4)) & (own > SHORT - 2)
+    chosen = (place <= own - -(-own * 3 // 4)) & (own > SHORT)
     reach = (7 * (own - place) // 3 - own)[chosen]
 
-    short = (size <= SHORT) & (size > 0)
-    inside = short[row]
+    short = (size >= LEAST) & (size <= SHORT)
+    inside = ((size > LEAST) & (size <= SHORT + 1))[row]
     whole = sets.sums(mix(sets.codes))
-    return (np.concatenate([mix(ordered[chosen] & _CODE), mix(whole[short] ^ np.uint64(SHORT)),
-                            mix((whole[row[inside]] - mix(sets.codes[inside])) ^ np.uint64(SHORT))]),
+    return (np.concatenate([mix(ordered[chosen] & _CODE), mix(whole[short]), mix(whole[row[inside]] - mix(sets.codes[inside]))]),
             np.concatenate([row[chosen], np.flatnonzero(short), row[inside]]),
-            np.concatenate([reach, np.full(short.sum() + inside.sum(), 2 * SHORT)]))
+            np.concatenate([reach, size[short] + 1, own[inside] - 1]))
 
 
 _LISTED = {"listed": np.uint64, "names": np.int64, "sizes": np.uint32, "reach": np.uint32}

@@ -9,10 +9,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridgeline.llm import attention, exact_copies, languages, license_scan, near_copies, packing, phrase_index, text_scores, token_blocks, token_counts, toxicity
 from ridgeline.llm.tokens import LibraryEncoder, encoder, tokenizer_path
+from ridgeline.llm.words import text_buffer
 from ridgeline.session import work_dir
 from tests.oracle import rows_of
 
@@ -100,6 +102,24 @@ def test_near_copies(docs, texts, nothing):
     assert near_copies.near_copies(nothing).isEmpty()
 
 
+def test_short_texts_meet_only_where_they_can_link():
+    few = [" ".join(f"w{i}x{k}" for k in range(i % 5 + 1)) for i in range(50)]
+    data, offsets = text_buffer(pa.array(few))
+    assert not len(near_copies.listings(near_copies.shingle_sets(data, offsets, 5), np.zeros(0, np.uint64), np.zeros(0, np.uint8))[0])
+
+    # One text of three shingles, and many that go on from it with a word of their own.
+    data, offsets = text_buffer(pa.array(["a b c d e f g", *(f"a b c d e f g {i}" for i in range(50))]))
+    sets = near_copies.shingle_sets(data, offsets, 5)
+    keys, rows, reach = near_copies.listings(sets, np.zeros(0, np.uint64), np.zeros(0, np.uint8))
+    together = rows[keys == keys[rows == 0][0]]
+    assert sorted(together) == list(range(51))
+    members = [{"name": int(i), "component": int(i), "size": int(sets.sizes()[i]), "reach": int(r)}
+               for i, r in zip(together, reach[keys == keys[rows == 0][0]], strict=True)]
+    group = pa.RecordBatch.from_pylist([{"centre": -1, "members": members}])
+    pairs = {(p["a"], p["b"]) for found in near_copies._across([group]) for p in found.to_pylist()}
+    assert pairs == {(0, i) for i in range(1, 51)}
+
+
 def test_phrases(spark, docs, texts, nothing):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = {1: " ".join((texts[13 + 14 * 10] or "").split()[:40]), 2: "one", 3: None, 4: "", 5: " ".join(made_up_texts()[-1].split()[8:40]), 22: "not there at all"}
