@@ -222,12 +222,12 @@ def _slots(batches) -> Iterator[pa.RecordBatch]:
 
 
 def _set_reader(words: int, bitmap: np.ndarray):
-    """The shingle sets of the documents in the bitmap."""
+    """Ids, names and shingle sets of the documents in the bitmap."""
     def read(batches) -> Iterator[pa.RecordBatch]:
         chosen = (b.filter(pa.array(bitmap[_slot(np.asarray(b.column(0)))])) for b in batches)
-        for _, sets in _text_sets(chosen, words):
+        for ids, sets in _text_sets(chosen, words):
             raw = [sets.codes[a:b].tobytes() for a, b in zip(sets.bounds[:-1], sets.bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(sets.names()), pa.array(raw, pa.binary())], ["name", "codes"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sets.names()), pa.array(raw, pa.binary())], ["doc_id", "name", "codes"])
     return read
 
 
@@ -282,17 +282,22 @@ def _verified(pairs: DataFrame, sketches: DataFrame, classes: DataFrame, texts:
     """The linked pairs.
 
     Sketches rule out most others.  Only the texts that a remaining pair needs
-    are hashed again (and a few that share their bitmap slot).
+    are hashed again (and those that share their bitmap slot).  One text of each
+    set goes on to the comparison, however many copies it has.
     """
     left = sketches.select(F.col("name").alias("a"), F.col("sketch").alias("left"), F.col("size").alias("x"))
     right = sketches.select(F.col("name").alias("b"), F.col("sketch").alias("right"), F.col("size").alias("y"))
     pairs = written(pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right", (F.col("x") + F.col("y")).alias("total"))
                     .mapInArrow(_possible, "a long, b long"), "pairs")
-    wanted = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct().join(classes, "name").groupBy("name").agg(F.min("doc_id"))
-    slots = wanted.select("min(doc_id)").mapInArrow(_slots, "slot long").distinct().toArrow()["slot"]
+    wanted = written(pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct().join(classes, "name")
+                     .groupBy("name").agg(F.min("doc_id").alias("chosen")), "wanted")
+    slots = wanted.select("chosen").mapInArrow(_slots, "slot long").distinct().toArrow()["slot"]
     bitmap = np.zeros(SLOTS, dtype=bool)
     bitmap[np.asarray(slots)] = True
-    sets = written(texts.mapInArrow(_set_reader(words, bitmap), "name long, codes binary"), "sets")
+    read = texts.mapInArrow(_set_reader(words, bitmap), "doc_id long, name long, codes binary").alias("read")
+    same = (F.col("read.name") == F.col("wanted.name")) & F.col("doc_id").eqNullSafe(F.col("chosen"))
+    # Rows that repeat an id, and copies without any id, are still there more than once.
+    sets = written(read.join(wanted.alias("wanted"), same, "left_semi").groupBy("name").agg(F.first("codes").alias("codes")), "sets")
     left = sets.select(F.col("name").alias("a"), F.col("codes").alias("left"))
     right = sets.select(F.col("name").alias("b"), F.col("codes").alias("right"))
     return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(_linked, "a long, b long").distinct()

@@ -102,6 +102,23 @@ def test_near_copies(docs, texts, nothing):
     assert near_copies.near_copies(nothing).isEmpty()
 
 
+def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
+    base = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, base), (1, base), (None, f"{base} more"), (None, f"{base} more"), (None, f"{base} more"), (7, f"{base} less"), (8, "something else")]
+    tables = []
+
+    def kept(df, name, **options):
+        out = write(df, name, **options)
+        tables.append((name, out))
+        return out
+    write = near_copies.written
+    monkeypatch.setattr(near_copies, "written", kept)
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == {(1, 1): 2, (None, 1): 3, (7, 1): 1, (8, 8): 1}
+    sets = [t.count() for name, t in tables if name == "sets"]
+    assert sets[0] in (2, 3) and all(t.count() == t.select("name").distinct().count() for name, t in tables if name == "sets")
+
+
 def test_short_texts_meet_only_where_they_can_link():
     few = [" ".join(f"w{i}x{k}" for k in range(i % 5 + 1)) for i in range(50)]
     data, offsets = text_buffer(pa.array(few))
