@@ -2,7 +2,8 @@
 
 For each language a suffix automaton holds reference words seen in labelled
 text.  A text is parsed into the longest phrases that occur in the reference;
-the language that needs the fewest bits of phrases per byte wins.  Phrases stay
+the language that needs the fewest phrases wins.  A phrase costs the same in all
+languages, so one with little labelled text has no advantage.  Phrases stay
 inside words (with marks for a word's begin and end), so each distinct word is
 parsed once per block of texts.
 """
@@ -61,7 +62,6 @@ class CrossParser:
 
     def __init__(self, reference: bytes):
         moves = suffix_automaton(reference)
-        self.bits = float(np.log2(len(reference) + 1))
         self._symbol = np.zeros(256, dtype=np.int64)
         used = sorted(set(reference) | {_MARK})
         self._symbol[used] = np.arange(1, len(used) + 1)
@@ -91,11 +91,21 @@ class CrossParser:
         return out
 
 
+def _parts(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words cut into parts of at most ``PART`` bytes: the word of each part, its start and its end."""
+    parts = np.maximum(-(-(ends - starts) // PART), 1)
+    word = np.repeat(np.arange(len(starts)), parts)
+    begin = starts[word] + PART * (np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts))
+    return word, begin, np.minimum(begin + PART, ends[word])
+
+
 def reference_words(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
                     documents: int = 120, size: int = 20_000) -> dict[str, bytes]:
     """Per language the most frequent words of at most ``documents`` texts, as ``size`` bytes of marked words.
 
     The texts are those with the smallest id hashes, whatever the table's size.
+    Long runs of letters, as in languages written without spaces, count in parts.
+    A language whose texts hold no word is left out.
     """
     ids = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, lang_col)
     place = F.row_number().over(Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col))
@@ -105,9 +115,10 @@ def reference_words(labelled: DataFrame, text_col: str = "text", lang_col: str =
         data, offsets = text_buffer(pa.array([text], pa.string()))
         found = split_words(data, offsets, LETTERS)
         raw = found.data.tobytes()
-        words[lang].update(raw[a:b] for a, b in zip(found.starts.tolist(), found.ends.tolist(), strict=True) if b - a <= PART)
+        _, begin, stop = _parts(found.starts, found.ends)
+        words[lang].update(raw[a:b] for a, b in zip(begin.tolist(), stop.tolist(), strict=True))
     out = {}
-    for lang, counts in sorted(words.items()):
+    for lang, counts in sorted((lang, counts) for lang, counts in words.items() if counts):
         text = b"\n".join(w for w, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0])))[:size]
         out[lang] = b"\n" + text[:text.rfind(b"\n") if len(text) == size else None] + b"\n"
     return out
@@ -127,22 +138,18 @@ def _identifier(references: dict[str, bytes]):
             for first, last in row_blocks(offsets):
                 words = split_words(data, offsets[first:last + 1], LETTERS)
                 _, once, places = np.unique(words.codes, return_index=True, return_inverse=True)
-                starts, ends = words.starts[once], words.ends[once]
-                parts = np.maximum(-(-(ends - starts) // PART), 1)
-                word = np.repeat(np.arange(len(once)), parts)
-                begin = starts[word] + PART * (np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts))
-                stop = np.minimum(begin + PART, ends[word])
-                bits = np.zeros((len(parsers), last - first))
+                word, begin, stop = _parts(words.starts[once], words.ends[once])
+                phrases = np.zeros((len(parsers), last - first))
                 for i, parser in enumerate(parsers):
                     count = np.bincount(word, parser.phrases(words.data, begin, stop), minlength=len(once))
                     total = np.concatenate([[0], np.cumsum(count[places])])
-                    bits[i] = (total[words.bounds[1:]] - total[words.bounds[:-1]]) * parser.bits
+                    phrases[i] = total[words.bounds[1:]] - total[words.bounds[:-1]]
                 known = batch.column(2).slice(first, last - first).to_numpy(zero_copy_only=False).astype(bool) & (len(names) > 0)
                 best, score = np.zeros(last - first, np.int64), np.ones(last - first)
                 if names:
-                    best = bits.argmin(axis=0)
+                    best = phrases.argmin(axis=0)
                 if len(names) > 1:
-                    low, second = np.partition(bits, 1, axis=0)[:2]
+                    low, second = np.partition(phrases, 1, axis=0)[:2]
                     score = 1 - low / np.maximum(second, 1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), pa.array([names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]),
@@ -153,7 +160,7 @@ def _identifier(references: dict[str, bytes]):
 def identify_languages(docs: DataFrame, references: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score`` of every whole text.
 
-    ``score`` is the share of phrase bits that the best language saves against
+    ``score`` is the share of phrases that the best language saves against
     the second.  Text that is null or has no letter gets ``und`` and 0.
     """
     ship_package(docs.sparkSession)

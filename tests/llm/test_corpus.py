@@ -247,6 +247,21 @@ def test_languages(spark, data_dir, docs, nothing):
     assert languages.reference_words(nothing) == {}
 
 
+def test_languages_without_spaces_and_with_little_text(spark):
+    # Made-up sentences: random syllables stand for the words of each language.
+    rnd = random.Random(4)
+    kana = ["".join(rnd.choice("あいうえおかきくけこさしすせそたちつてと") for _ in range(3)) for _ in range(40)]
+    latin = ["".join(rnd.choice(["ba", "lo", "mi", "ter", "sun"]) for _ in range(3)) for _ in range(40)]
+    japanese = ["".join(rnd.choice(kana) for _ in range(40)) for _ in range(60)]
+    english = [" ".join(rnd.choice(latin) for _ in range(40)) for _ in range(60)]
+    rows = [*((t, "ja") for t in japanese), *((t, "en") for t in english), ("12 34", "aa"), ("qu", "ab")]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    references = languages.reference_words(table.where("doc_id % 3 != 1 OR doc_id >= 120"))
+    assert set(references) == {"ab", "en", "ja"}
+    found = languages.identify_languages(table.where("doc_id % 3 = 1 AND doc_id < 120"), references)
+    assert all(r.lang_pred == ("ja" if r.doc_id < 60 else "en") for r in found.collect())
+
+
 def test_cross_parsing_counts_longest_phrases():
     parser = languages.CrossParser(b"\nabcab\nbd\n")
     data = np.frombuffer(b"abcabzbdcabq", np.uint8)
