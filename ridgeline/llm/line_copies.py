@@ -6,6 +6,9 @@ segment, a position that two tasks report, or one task twice, counts as seen
 twice.  Only lines that the second filter suspects are shuffled, as digests.
 They are counted exactly, and the largest document that holds one keeps it.
 
+The most frequent of these lines, a bounded number, are known to all tasks and
+dropped where a text is read.  Texts are only moved for the rarer ones.
+
 The filters decide only what is shuffled.  With many more lines than positions
 most lines are suspected, at 16 bytes each, and the result stays the same.
 """
@@ -27,6 +30,8 @@ from ridgeline.session import ship_package, written
 POSITION, SEGMENT = 28, 22
 #: Lines that a task holds before it reports them.
 WINDOW = 1 << 19
+#: Repeated lines that all tasks know, at 24 bytes each.
+FREQUENT = 1 << 16
 
 _BLANKS = " \t\n\v\f\r"
 
@@ -96,15 +101,18 @@ def _suspects(least: int, bits: np.ndarray):
     return suspected
 
 
-def _cutter(least: int):
+def _cutter(least: int, keepers: dict[bytes, int]):
+    """Drop the lines that another document keeps, and those listed as lost."""
+    def kept(doc: int | None, text: str, lost: list[bytes] | None) -> tuple[int, int, str]:
+        lines, lost = text.split("\n"), set(lost or ())
+        digests = [_digest(x, least) for x in lines]
+        rest = [x for x, d in zip(lines, digests, strict=True) if d is None or d not in lost and keepers.get(d, doc) == doc]
+        return len(lines), len(lines) - len(rest), "\n".join(rest)
+
     def cut(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text, lost in zip(batch.column("text").to_pylist(), batch.column("lost").to_pylist(), strict=True):
-                lines, lost = text.split("\n"), set(lost or ())
-                kept = [x for x in lines if _digest(x, least) not in lost]
-                out.append((len(lines), len(lines) - len(kept), "\n".join(kept)))
-            columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=True)] if out else [pa.array([], pa.int64())] * 2 + [pa.array([], pa.string())]
+            rows = [kept(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "lost")), strict=True)]
+            columns = [pa.array([r[c] for r in rows], kind) for c, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_lines", "n_dropped", "text"])
     return cut
 
@@ -133,15 +141,16 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 40, least_docs: int
         bits[segment] = np.frombuffer(part.as_buffer(), np.uint8)
 
     suspects = written(texts.mapInArrow(_suspects(least_chars, bits.ravel()), "doc_id long, nameless string, line binary"), "suspected-lines")
-    repeated = (suspects.groupBy("line").agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
-                .where(F.col("n_docs") >= least_docs).select("line", "keeper"))
-    lost = written(suspects.join(repeated, "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    repeated = written(suspects.groupBy("line").agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
+                       .where(F.col("n_docs") >= least_docs), "repeated-lines")
+    frequent = repeated.orderBy(F.desc("n_docs"), "line").limit(FREQUENT).select("line", "keeper").toArrow()
+    keepers = dict(zip(frequent["line"].to_pylist(), frequent["keeper"].to_pylist(), strict=True))
+    rare = suspects.join(F.broadcast(docs.sparkSession.createDataFrame(frequent.select(["line"]))), "line", "left_anti")
+    lost = written(rare.join(repeated, "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
                    .groupBy("doc_id", "nameless").agg(F.collect_set("line").alias("lost")), "lost-lines")
 
-    whole, others = split_by_keys(texts, lost, "doc_id", "nameless")
-    whole = whole.select("doc_id", (F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
-                         F.lit(0).cast("long").alias("n_dropped"), "text")
+    here, moved = split_by_keys(texts, lost, "doc_id", "nameless")
     lost = lost.select(F.col("doc_id").alias("of"), F.col("nameless").alias("of_nameless"), "lost")
     same = F.col("doc_id").eqNullSafe(F.col("of")) & F.col("nameless").eqNullSafe(F.col("of_nameless"))
-    cut = others.join(lost, same, "left").select("doc_id", "text", "lost").mapInArrow(_cutter(least_chars), "doc_id long, n_lines long, n_dropped long, text string")
-    return whole.unionByName(cut)
+    rows = here.select("doc_id", "text", F.lit(None).cast("array<binary>").alias("lost")).union(moved.join(lost, same, "left").select("doc_id", "text", "lost"))
+    return rows.mapInArrow(_cutter(least_chars, keepers), "doc_id long, n_lines long, n_dropped long, text string")

@@ -32,8 +32,8 @@ def expected(rows: list[tuple]) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("window", [100, 1 << 19])
-def test_repeated_lines(spark, tmp_path, monkeypatch, window):
+@pytest.mark.parametrize(("window", "frequent"), [(100, 3), (1 << 19, 1 << 16)])
+def test_repeated_lines(spark, tmp_path, monkeypatch, window, frequent):
     rnd = random.Random(6)
     lines = ["".join(rnd.choice("abcDEé Ü") for _ in range(n)) for n in (38, 39, 40, 41, 60, 60, 80, 200) for _ in range(12)]
     lines += ["x" * 40, "X" * 39 + "x", " " + "y" * 39, "É" * 40, "é" * 40]
@@ -44,6 +44,7 @@ def test_repeated_lines(spark, tmp_path, monkeypatch, window):
         rows.append((i, "\n".join(own)))
     rows += [rows[-1], (150, "another text\n" + lines[50])]
     monkeypatch.setattr(line_copies, "WINDOW", window)
+    monkeypatch.setattr(line_copies, "FREQUENT", frequent)
     table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("line", F.lit(1)).withColumn("nameless", F.lit("x"))
     table.repartition(7).write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.repeated_lines(spark, str(tmp_path)).collect()
