@@ -1,23 +1,14 @@
-"""Dense 0..n-1 indices for the distinct values of an integer key, in ascending order.
-
-Distinct keys are grouped into fixed-width value ranges (at most ``width``
-keys each); one small table of range counts gives each range its offset, and
-keys are numbered inside their own range.  No single task sees all keys.
-"""
+"""Dense 0..n-1 indices for the distinct values of a key, in ascending order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.operators.running import running_totals
+
 
-def dense_index(df: DataFrame, key: str, index_col: str, width: int = 1 << 20) -> DataFrame:
-    """Mapping table (key, index_col) for the distinct non-null values of ``key``."""
-    keys = df.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(
-        "_r", F.floor(F.col(key) / F.lit(width)))
-    counts = keys.groupBy("_r").agg(F.count("*").alias("_c"))
-    ow = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(ow), F.lit(0))).select("_r", "_off")
-    iw = Window.partitionBy("_r").orderBy(key)
-    return (keys.join(offsets, "_r")
-            .select(key, (F.col("_off") + F.row_number().over(iw) - 1).cast("bigint").alias(index_col)))
+def dense_index(df: DataFrame, key: str, index_col: str) -> DataFrame:
+    """Mapping table (key, index_col) for the distinct non-null values of ``key``, however widely they are spread."""
+    keys = df.select(key).filter(F.col(key).isNotNull()).distinct()
+    return running_totals(keys, [key], row_no="_n").select(key, (F.col("_n") - 1).alias(index_col))

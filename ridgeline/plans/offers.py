@@ -43,16 +43,11 @@ def offer_response_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers with their response positions, bit mask and vector; stored once per run."""
-    per = responses(spark, data_dir).groupBy("customer_name").agg(
-        F.array_sort(F.collect_set("offer_id")).alias("positions"))
-    vec = F.transform(F.sequence(F.lit(1), F.lit(N_OFFERS)),
-                      lambda i: F.when(F.array_contains("positions", i), 1.0).otherwise(0.0))
-    out = per.select("customer_name", "positions", mask_column(F.col("positions")).alias("mask"),
-                     vec.alias("x"))
-    path = work_dir(spark, "offer-points")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Every customer of the matrix with response positions, bit mask and vector; stored once per run."""
+    positions = F.filter(F.sequence(F.lit(1), F.lit(N_OFFERS)), lambda i: F.get("responses", i - 1) == 1)
+    return written(offer_response_matrix(spark, data_dir).select(
+        "customer_name", positions.alias("positions"), mask_column(positions).alias("mask"),
+        F.col("responses").cast("array<double>").alias("x")), "offer-points")
 
 
 def offer_response_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +162,8 @@ def spectral_segments(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     The normalised similarity matrix is Y Y' for the response vectors divided by
     the root of the customer's summed similarities, so its leading eigenvectors
     follow from the 32 by 32 matrix Y' Y.  Customers are projected on them,
-    scaled to length one and grouped by k-means.
+    scaled to length one and grouped by k-means.  Customers without any of the
+    offers have no direction; they stay at the origin and join the nearest group.
     """
     pts = _points(spark, data_dir)
     popular = dict(pts.select(F.explode("positions").alias("offer")).groupBy("offer").count().collect())
@@ -181,7 +177,7 @@ def spectral_segments(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     axes = np.linalg.eigh(inner)[1][:, ::-1][:, :k]
     placed = F.array(*[sum(F.col("x")[i] * float(axes[i, a]) for i in range(N_OFFERS)) for a in range(k)])
     length = F.sqrt(F.aggregate("y", F.lit(0.0), lambda total, v: total + v * v))
-    near = pts.withColumn("y", placed).select("customer_name", F.transform("y", lambda v: v / length).alias("x"))
+    near = pts.withColumn("y", placed).select("customer_name", F.transform("y", lambda v: F.when(length > 0, v / length).otherwise(0.0)).alias("x"))
     return kmeans_labels(near, k, seed)[0].select("customer_name", "cluster_id")
 
 

@@ -10,11 +10,12 @@ from __future__ import annotations
 from urllib.parse import urljoin, urlsplit, urlunsplit
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.functions.html import parse
+from ridgeline.operators.running import running_totals
 from ridgeline.session import checkpointed, ship_package, work_dir
 from ridgeline.sources.tables import load
 
@@ -42,6 +43,14 @@ def _text(node) -> str | None:
     return None if node is None else node.direct_text()
 
 
+def resolved(url: str, link: str) -> str:
+    """The absolute address of a link on page ``url``; an invalid one is kept as written."""
+    try:
+        return urljoin(url, link)
+    except ValueError:
+        return link
+
+
 def quote_records(url: str, html: str) -> list[tuple]:
     root = parse(html)
     out = []
@@ -53,7 +62,7 @@ def quote_records(url: str, html: str) -> list[tuple]:
         if small is not None:
             nxt = small.next_element()
             if nxt is not None and nxt.tag == "a" and "href" in nxt.attrs:
-                link = urljoin(url, nxt.attrs["href"])
+                link = resolved(url, nxt.attrs["href"])
         tags_div = q.find("div", "tags")
         tags = [a.direct_text() for a in tags_div.find_all("a", "tag")] if tags_div is not None else []
         out.append((url, pos, text, author, link, tags))
@@ -128,8 +137,11 @@ def scrape_author_details(spark: SparkSession, data_dir: str, strip_in: bool = F
 
 
 def normalise(url: str) -> str:
-    """The URL with one trailing '/' removed from its path."""
-    parts = urlsplit(url)
+    """The URL with one trailing '/' removed from its path; an invalid one stays as written."""
+    try:
+        parts = urlsplit(url)
+    except ValueError:
+        return url
     path = parts.path[:-1] if parts.path.endswith("/") else parts.path
     return urlunsplit((parts.scheme, parts.netloc, path, parts.query, parts.fragment))
 
@@ -146,12 +158,8 @@ def link_records(url: str, html: str) -> list[tuple]:
             kind = "author"
         else:
             kind = "other"
-        try:
-            dst = urljoin(url, a.attrs["href"])
-            key = normalise(dst)
-        except ValueError:  # an invalid address leads nowhere and is kept as written
-            dst = key = a.attrs["href"]
-        out.append((url, dst, kind, key))
+        dst = resolved(url, a.attrs["href"])
+        out.append((url, dst, kind, normalise(dst)))
     return out
 
 
@@ -234,9 +242,9 @@ def quote_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("value").agg(F.count("*").alias("quotes")).withColumn("dimension", F.lit("tag")))
     authors = (q.filter(F.col("author").isNotNull()).groupBy(F.col("author").alias("value"))
                .agg(F.count("*").alias("quotes")).withColumn("dimension", F.lit("author")))
-    w = Window.partitionBy("dimension").orderBy(F.col("quotes").desc(), F.col("value").asc())
-    return tags.unionByName(authors).withColumn("rank", F.row_number().over(w).cast("int")).select(
-        "dimension", "value", "quotes", "rank")
+    counts = tags.unionByName(authors).withColumn("fewer", -F.col("quotes"))
+    ranked = running_totals(counts, ["fewer", "value"], by=["dimension"], row_no="rank")
+    return ranked.select("dimension", "value", "quotes", F.col("rank").cast("int").alias("rank"))
 
 
 ARCHIVE_PAGES_SQL = r"""

@@ -12,9 +12,3 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def register_views(spark: SparkSession, data_dir: str, names) -> None:
-    """Expose tables to SQL under their own names as temporary views."""
-    for n in names:
-        load(spark, data_dir, n).createOrReplaceTempView(n)

@@ -44,13 +44,15 @@ def hourly_status_counts(spark: SparkSession, source_dir: str, checkpoint: str,
     """Running request counts per hour window and status, keeping state for late lines."""
     lines = spark.readStream.schema(ACCESS_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     v = F.col("value")
-    # Event time is wall-clock; the watermark runs on the session-zone timestamp of the same reading.
-    req = (lines.filter(L.has_status(v))
-           .select(L.status(v).alias("status"), L.log_time(v).cast("timestamp").alias("time"))
-           .filter(F.col("time").isNotNull()))
+    # Watermarks need moments, so the wall clock is read as if it were UTC, and hours start alike in every session.
+    clock = F.col("clock")
+    moment = F.make_timestamp(F.year(clock), F.month(clock), F.day(clock), F.hour(clock), F.minute(clock), F.second(clock), F.lit("UTC"))
+    req = (lines.filter(L.has_status(v)).select(L.status(v).alias("status"), L.log_time(v).alias("clock"))
+           .filter(clock.isNotNull()).select("status", moment.alias("time")))
     counts = (req.withWatermark("time", lateness)
               .groupBy(F.window("time", "1 hour").alias("w"), "status").agg(F.count("*").alias("requests"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "status", "requests"))
+              .select(F.expr("timestamp_ntz'1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(w.start))").alias("window_start"),
+                      "status", "requests"))
     _run(counts.writeStream.outputMode("update").foreachBatch(_write_batch(out_dir)), checkpoint)
     return _latest_per_key(spark, out_dir, ["window_start", "status"]).select("window_start", "status", "requests")
 

@@ -93,3 +93,30 @@ def test_other_segmentations(spark, small_dir):
     cmp_ = Q.clustering_comparison(spark, small_dir).toPandas()
     assert set(cmp_["method"]) == {"kmeans", "density", "spectral", "hierarchical"}
     assert cmp_["silhouette"].dropna().between(-1, 1).all()
+
+
+def test_customers_with_unknown_offers_only(spark, tmp_path):
+    rows = [(f"c{i}", 1 + i % 7 + 8 * k) for i in range(60) for k in range(3)] + [("unknown ", 40), ("unknown", None)]
+    spark.createDataFrame(rows, "customer_name string, offer_id int").write.parquet(f"{tmp_path}/offer_responses.parquet")
+    for query in (Q.offer_pca_projection, Q.customer_segments, Q.spectral_segments, Q.hierarchical_segments, Q.density_segments):
+        found = query(spark, str(tmp_path)).select("customer_name").toPandas()["customer_name"]
+        assert found.is_unique and len(found) == 61 and "unknown" in set(found), query.__name__
+    _, x = _matrix(spark, str(tmp_path))
+    assert np.isclose(Q.offer_pca_variance(spark, str(tmp_path)).agg({"explained_variance": "sum"}).first()[0], np.trace(np.cov(x, rowvar=False)))
+
+
+def test_segments_lie_nearest_to_their_mean_and_planted_groups_stay_together(spark, tmp_path):
+    # Five made-up groups: each takes four offers of its own, of which every customer leaves out one at most.
+    rows = [(f"c{g}-{i}", 6 * g + k + 1) for g in range(5) for i in range(30) for k in range(4) if k != i % 6]
+    spark.createDataFrame(rows, "customer_name string, offer_id int").write.parquet(f"{tmp_path}/offer_responses.parquet")
+    names, x = _matrix(spark, str(tmp_path))
+    labels = Q.customer_segments(spark, str(tmp_path)).toPandas().set_index("customer_name").loc[names]["cluster_id"].to_numpy()
+    means = np.array([x[labels == k].mean(axis=0) for k in range(5)])
+    apart = ((x[:, None] - means) ** 2).sum(axis=2)
+    assert np.allclose(apart[np.arange(len(x)), labels], apart.min(axis=1))
+    inertia = Q.kmeans_elbow(spark, str(tmp_path), 5, 5).first()["inertia"]
+    assert inertia == pytest.approx(apart.min(axis=1).sum())
+    for query in (Q.hierarchical_segments, Q.spectral_segments):
+        found = query(spark, str(tmp_path)).toPandas()
+        groups = found.groupby(found["customer_name"].str.split("-").str[0])["cluster_id"]
+        assert groups.nunique().max() == 1 and found["cluster_id"].nunique() == 5, query.__name__

@@ -76,3 +76,23 @@ def test_long_lists_are_crawled_in_few_rounds(spark, monkeypatch):
     assert {r.key: r.depth for r in found} == want
     assert {r.key for r in found if not r.stored} == {"gone", f"p{n}"}
     assert len(found) == len(want) and len(steps) < 40
+
+
+def test_invalid_addresses_lose_no_quotes(spark, tmp_path):
+    # A made-up page whose author link and address are no valid URLs.
+    html = '<div class="quote"><span class="text">A</span><small class="author">B</small> <a href="http://[bad">x</a></div>'
+    rows = [("http://h.test/page/1/", html), ("http://[worse/", html)]
+    pages = spark.createDataFrame(rows, "url string, html string").selectExpr("*", "timestamp_ntz'2024-01-01' AS fetched_at")
+    pages.write.parquet(f"{tmp_path}/site_pages.parquet")
+    quotes = Q.scrape_quotes(spark, str(tmp_path)).collect()
+    assert [(q.text, q.author_url) for q in quotes] == [("A", "http://[bad")] * 2
+    assert {(r.dimension, r.value, r.quotes, r["rank"]) for r in Q.quote_tag_counts(spark, str(tmp_path)).collect()} == {("author", "B", 2, 1)}
+    assert {r.dst_url for r in Q.page_links(spark, str(tmp_path)).collect()} == {"http://[bad"}
+
+
+def test_ranks_follow_counts_and_names(spark, data_dir):
+    counts = Q.quote_tag_counts(spark, data_dir).toPandas()
+    for _, part in counts.groupby("dimension"):
+        part = part.sort_values("rank")
+        order = list(zip(-part["quotes"], part["value"], strict=True))
+        assert order == sorted(order) and part["rank"].tolist() == list(range(1, len(part) + 1))
