@@ -11,8 +11,13 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import RFormula, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ridgeline.functions import distributions as D
 
@@ -134,3 +139,55 @@ def coefficient_table(fit: OLSFit, level: float = 0.95) -> list[tuple]:
         p = D.t_two_sided_p(t, dfree) if se > 0 else float("nan")
         rows.append((term, float(b), float(se), float(t), float(p), float(b - q * se), float(b + q * se)))
     return rows
+
+
+def vector_moments(df: DataFrame, vector: str, size: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, means and centred cross-products of a vector column: one small matrix per task, summed by Spark."""
+    first = df.agg(F.count("*").alias("n"), Summarizer.mean(F.col(vector)).alias("means")).first()
+    if not first["n"]:
+        return 0, np.zeros(size), np.zeros((size, size))
+    means = first["means"].toArray()
+
+    def products(batches):
+        total = np.zeros((size, size))
+        for batch in batches:
+            x = np.asarray(batch.column(0).flatten()).reshape(-1, size) - means
+            total += x.T @ x
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total.ravel())], ["cell", "total"])
+
+    cells = (df.select(vector_to_array(vector).alias("x")).mapInArrow(products, "cell long, total double")
+             .groupBy("cell").agg(F.sum("total").alias("total")).orderBy("cell").toArrow())
+    return int(first["n"]), means, np.asarray(cells["total"]).reshape(size, size)
+
+
+def fit_formula(df: DataFrame, formula: str) -> OLSFit:
+    """Least squares for 'OUTCOME ~ COLUMN + COLUMN ...', where columns may be numbers or text.
+
+    Text gives one 0/1 predictor ``COLUMN[T.VALUE]`` per distinct value but the
+    first in binary order.  Rows with a null in a named column are left out.
+    Every distinct value adds a row to a matrix on the driver, so a text column
+    with many thousands of values is no fit predictor.
+    """
+    outcome, columns = (part.strip() for part in formula.split("~"))
+    columns = sorted({c.strip() for c in columns.split("+")})
+    rows = df.select(outcome, *columns).dropna()
+    # Text goes in as the hex form of its bytes: any character is allowed, and the order is binary.
+    text = [c for c in columns if isinstance(df.schema[c].dataType, StringType)]
+    rows = rows.select(F.col(outcome).cast("double").alias(outcome),
+                       *(F.concat(F.lit("x"), F.hex(F.encode(c, "utf-8"))).alias(c) if c in text else F.col(c).cast("double").alias(c) for c in columns))
+    varied = [c for c, n in zip(text, rows.agg(*[F.approx_count_distinct(c) for c in text] or [F.lit(0)]).first(), strict=False) if n > 1]
+    used = [c for c in columns if c not in text or c in varied]
+    if not used:
+        return fit_ols(rows, outcome, [])
+    shaped = RFormula(formula=f"{outcome} ~ {' + '.join(used)}", featuresCol="_x", labelCol="_y", stringIndexerOrderType="alphabetDesc").fit(rows).transform(rows)
+    names = {}
+    for attributes in shaped.schema["_x"].metadata["ml_attr"]["attrs"].values():
+        names |= {a["idx"]: a["name"] for a in attributes}
+
+    def term(name: str) -> str:
+        column, _, value = name.rpartition("_x")
+        return f"{column}[T.{bytes.fromhex(value).decode()}]" if column in varied else name
+
+    xs = [term(names[i]) for i in range(len(names))]
+    shaped = VectorAssembler(inputCols=["_x", outcome], outputCol="_all").transform(shaped)
+    return fit_from_moments(outcome, xs, *vector_moments(shaped, "_all", len(xs) + 1), [*xs, outcome])

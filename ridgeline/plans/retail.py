@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ridgeline.functions import distributions as D
 from ridgeline.operators import outliers as O
 from ridgeline.operators.quantiles import interpolated_quantiles
-from ridgeline.operators.regression import coefficient_table, cross_products, fit_from_moments, fit_ols
+from ridgeline.operators.regression import coefficient_table, cross_products, fit_formula, fit_from_moments, fit_ols
 from ridgeline.session import ship_package, work_dir
 from ridgeline.sources.tables import load
 
@@ -248,6 +248,12 @@ def profit_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coef_frame(spark, fit_ols(regression_rows(spark, data_dir), "profit", PREDICTORS))
 
 
+def profit_formula_regression(spark: SparkSession, data_dir: str, formula: str = "profit ~ sales + discount + sub_category") -> DataFrame:
+    """Compare kinds of products at equal sales and discount: every named column or category with its effect."""
+    lines = load(spark, data_dir, "store_orders").dropDuplicates(["row_id"])
+    return _coef_frame(spark, fit_formula(lines, formula)).withColumn("p_value", F.round("p_value", 6))
+
+
 def ordered_diff_sum(df: DataFrame, order_col: str, value_col: str, width: int = 1 << 16) -> float:
     """sum over consecutive rows (in ``order_col`` order) of (v_t - v_(t-1))^2.
 
