@@ -46,7 +46,7 @@ def read_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(df: DataFrame) -> DataFrame:
-    """Trim strings, turn '?' into null, normalise income and add the 0/1 label."""
+    """Trim strings, turn '?' into null, normalise income and, where it is known, add the 0/1 label."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
@@ -57,7 +57,7 @@ def clean(df: DataFrame) -> DataFrame:
             c = F.when(t == "?", F.lit(None).cast("string")).otherwise(t)
         cols.append(c.alias(f.name))
     out = df.select(*cols)
-    return out.withColumn("label", F.when(F.col("income") == ">50K", 1.0).otherwise(0.0))
+    return out if "income" not in df.columns else out.withColumn("label", F.when(F.col("income") == ">50K", 1.0).otherwise(0.0))
 
 
 def census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,12 +153,9 @@ class FeatureLayout:
 
 def fit_layout(rows: DataFrame) -> FeatureLayout:
     """Levels per category by descending row count, ties by value; null counts as ''."""
-    levels = {}
-    for c in CATEGORICAL:
-        counts = (rows.groupBy(F.coalesce(F.col(c), F.lit("")).alias("v")).agg(F.count("*").alias("n"))
-                  .orderBy(F.col("n").desc(), F.col("v").asc()).collect())
-        levels[c] = [r["v"] for r in counts]
-    return FeatureLayout(levels)
+    cells = F.array(*(F.struct(F.lit(c).alias("c"), F.coalesce(F.col(c), F.lit("")).alias("v")) for c in CATEGORICAL))
+    counts = rows.select(F.inline(cells)).groupBy("c", "v").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "v").collect()
+    return FeatureLayout({c: [r.v for r in counts if r.c == c] for c in CATEGORICAL})
 
 
 def census_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
