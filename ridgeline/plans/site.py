@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ridgeline.functions.html import parse
 from ridgeline.operators.running import running_totals
 from ridgeline.session import checkpointed, ship_package, work_dir
+from ridgeline.sources.json_array import read_json_array
 from ridgeline.sources.tables import load
 
 
@@ -39,6 +40,12 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def load_page_dump(spark: SparkSession, path: str, part_bytes: int = 128 << 20) -> DataFrame:
+    """Pages from a dump that is one JSON array, read in parts of ``part_bytes``."""
+    pages = read_json_array(spark, path, "url string, html string, fetch struct<at: string>", part_bytes)
+    return pages.select("url", "html", F.col("fetch.at").cast("timestamp_ntz").alias("fetched_at"))
+
+
 def _text(node) -> str | None:
     return None if node is None else node.direct_text()
 
