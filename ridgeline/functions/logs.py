@@ -7,8 +7,11 @@ code generation with no Python worker involved.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 # A status is three digits with white space directly on both sides.
 STATUS_PATTERN = r"\s(\d{3})\s"
@@ -20,6 +23,8 @@ HAS_SIZE_PATTERN = r"\s\d+\z"
 REQUEST_PATTERN = r'"([^"]*)"'
 # Bracketed time: dd/Mon/yyyy:HH:mm:ss, then a zone that is ignored.
 TIME_PATTERN = r"\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2})[^\]]*\]"
+# What stands behind that time inside the brackets.
+ZONE_PATTERN = r"\[\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}([^\]]*)\]"
 
 # English month abbreviations as they appear in the log, January first.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -70,6 +75,30 @@ def log_time(value: Column) -> Column:
                     F.substring(stamp, 13, 8)).try_cast("timestamp_ntz")
 
 
+def zone_offset(value: Column) -> Column:
+    """Minutes by which the written time is ahead of UTC; null without a zone like +0200 of at most 14 hours."""
+    zone = F.regexp_extract(value, ZONE_PATTERN, 1)
+    hours, minutes = F.substring(zone, 3, 2).try_cast("int"), F.substring(zone, 5, 2).try_cast("int")
+    total = hours * 60 + minutes
+    valid = log_time(value).isNotNull() & zone.rlike(r"\A [+-][0-9]{4}\z") & (minutes < 60) & (total <= 14 * 60)
+    return F.when(valid, F.when(F.substring(zone, 2, 1) == "-", -total).otherwise(total))
+
+
+def utc_time(time: Column, offset: Column) -> Column:
+    """A wall-clock time moved to UTC by its offset in minutes."""
+    return time - F.make_dt_interval(F.lit(0), F.lit(0), offset)
+
+
+@F.arrow_udf(TimestampNTZType())
+def arrow_log_time(value: pa.Array) -> pa.Array:
+    """The same as ``log_time``, over Arrow arrays, for jobs that parse lines in Python; ship this package to the workers first."""
+    stamp = pc.extract_regex(value, TIME_PATTERN.replace("(", "(?P<stamp>", 1)).field("stamp")
+    time = pc.strptime(stamp, format="%d/%b/%Y:%H:%M:%S", unit="us", error_is_null=True)
+    # Days like 31 February come out as another day.
+    real = pc.equal(pc.strftime(pc.cast(time, pa.timestamp("s")), format="%d/%b/%Y:%H:%M:%S"), stamp)
+    return pc.if_else(real, time, None)
+
+
 PARSED_COLUMNS = [
     "log_file", "line_no", "host", "method", "endpoint", "protocol", "status", "content_size", "time",
 ]

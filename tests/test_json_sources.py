@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from ridgeline.operators.records import normalize_records
 from ridgeline.sources.json_array import read_json_array
 
 
@@ -22,3 +23,15 @@ def test_one_array_in_many_parts(spark, tmp_path, part_bytes):
     got = {r.id: r.asDict(recursive=True) for r in found.collect()}
     assert found.count() == 61 and got.pop(99) == {"id": 99, "text": None, "inner": None}
     assert got == {r["id"]: r for r in rows}
+
+
+def test_records_without_declared_fields(spark):
+    docs = [{"top": {"k": 1.5, "x": "kept"}, "rows": [{"id": 1, "a": {"b": {"c": "é"}}, "x": "own"}, {"id": 2, "list": [1, {"z": None}]}]},
+            {"rows": [{"id": 3, "a": {"b": None}}]}, {"rows": []}, {"other": 1}, {"top": {"k": 7}, "rows": [{"a": {}}]}]
+    table = spark.createDataFrame([(json.dumps(d),) for d in docs], "value string")
+    found = {(r.record_id, r.field): r.value for r in normalize_records(table, "rows", "id", ["top.k"]).collect()}
+    assert {f for _, f in found} == {"id", "a", "a.b", "a.b.c", "list", "top.k", "x"} and len(found) == 28
+    assert {k: v for k, v in found.items() if v is not None} == {
+        ("1", "id"): "1", ("2", "id"): "2", ("3", "id"): "3", ("1", "a.b.c"): "é", ("1", "x"): "own", ("2", "list"): '[1,{"z":null}]',
+        ("1", "top.k"): "1.5", ("2", "top.k"): "1.5", (None, "top.k"): "7", (None, "a"): "{}"}
+    assert normalize_records(table.limit(0), "rows", "id").isEmpty()
