@@ -36,6 +36,8 @@ from ridgeline.llm.components import components
 from ridgeline.llm.words import NON_BLANK, mix, row_blocks, shingle_codes, split_words, text_buffer
 from ridgeline.session import ship_package, written
 
+#: Bytes of text that are hashed at once; a longer text makes a block of its own.
+BLOCK_BYTES = 1 << 19
 #: Sizes of the smallest and the largest sets that are listed whole.
 LEAST, SHORT = 3, 5
 #: Shingles whose frequency is known to all tasks (12 bytes each).
@@ -104,7 +106,7 @@ def _text_sets(batches, words: int) -> Iterator[tuple[pa.Array, ShingleSets]]:
     """Ids and shingle sets, a block of at most 65,535 texts at a time."""
     for batch in batches:
         data, offsets = text_buffer(batch.column(1))
-        for first, last in row_blocks(offsets):
+        for first, last in row_blocks(offsets, BLOCK_BYTES):
             for at in range(first, last, 65_535):
                 end = min(at + 65_535, last)
                 yield batch.column(0).slice(at, end - at), shingle_sets(data, offsets[at:end + 1], words)
