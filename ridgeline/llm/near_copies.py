@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.components import components
-from ridgeline.llm.words import NON_BLANK, mix, row_blocks, shingle_codes, split_words, text_buffer
+from ridgeline.llm.words import NON_BLANK, give_back, mix, row_blocks, shingle_codes, split_words, text_buffer
 from ridgeline.session import ship_package, written
 
 #: Sizes of the smallest and the largest sets that are listed whole.
@@ -208,6 +208,7 @@ def _groups(table: pa.Table) -> pa.Table:
     order, codes = order[again], codes[again]
     new = np.flatnonzero(np.concatenate([[True], (np.diff(codes) != 0) | (np.diff(names[order]) != 0)])[:len(codes)])
     widest = np.maximum.reduceat(reach[order], new) if len(new) else reach[:0]
+    give_back()
     return pa.table({"grp": codes[new].view(np.int64), "name": names[order][new], "size": sizes[order][new].astype(np.int64),
                      "reach": widest.astype(np.int64)})
 
@@ -241,6 +242,7 @@ def _linked(batches) -> Iterator[pa.RecordBatch]:
             shared = int((both[1:] == both[:-1]).sum())
             keep.append(100 * shared >= 75 * (len(both) - shared))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    give_back()
 
 
 def _across(batches) -> Iterator[pa.RecordBatch]:

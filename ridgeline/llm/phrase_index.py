@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.llm.words import ALPHANUMERIC, row_blocks, split_words, text_buffer
+from ridgeline.llm.words import ALPHANUMERIC, give_back, row_blocks, split_words, text_buffer
 from ridgeline.session import ship_package, written
 
 SEGMENT_SCHEMA = "doc_ids array<long>, bounds array<long>, terms binary, term_bounds binary, positions binary"
@@ -148,6 +148,7 @@ def _searcher(query: PhraseWindows, slop: int):
                         [pa.array(ids[row[new]]), pa.array([query.names[p] for p in phrase[new]], pa.string()),
                          pa.ListArray.from_arrays(pa.array(np.append(new, len(row)), pa.int32()), pa.array(word, pa.int32()))],
                         ["doc_id", "phrase_id", "words"])
+            give_back()
     return search
 
 

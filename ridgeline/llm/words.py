@@ -8,6 +8,7 @@ by the longest single text, which is never cut).
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -92,13 +93,25 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8), offsets
 
 
+def give_back() -> None:
+    """Return freed memory to the system; workers wait for their next task, and each would go on holding it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def row_blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Consecutive row ranges whose texts together hold at most ``size`` bytes, or one longer text."""
+    """Consecutive row ranges whose texts together hold at most ``size`` bytes, or one longer text.
+
+    Memory that the blocks took is given back after the last one.
+    """
     first, rows = 0, len(offsets) - 1
     while first < rows:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
         yield first, min(last, rows)
         first = last
+    give_back()
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray, prefix: int | None = None) -> Words:
