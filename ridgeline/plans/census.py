@@ -124,6 +124,16 @@ def census_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def census_population_estimates(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("education", "occupation", "sex")) -> DataFrame:
+    """People, estimated population and its share of high incomes for every combination of ``columns`` and all subtotals."""
+    people = census(spark, data_dir).dropDuplicates(["person_id"])
+    population = F.sum("fnlwgt")
+    return people.cube(*columns).agg(
+        F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in columns)).alias("grouped_by"), F.count(F.lit(1)).alias("people"),
+        population.alias("population"), F.try_divide(F.sum(F.col("fnlwgt") * F.col("label")), population).alias("high_income_share"),
+    ).select("grouped_by", *columns, "people", "population", "high_income_share")
+
+
 # --------------------------------------------------------------- feature layout
 
 @dataclass
@@ -543,3 +553,10 @@ SELECT measure, group_value, n, rate,
        CAST(ROW_NUMBER() OVER (PARTITION BY measure ORDER BY rate DESC, group_value ASC NULLS LAST) AS INTEGER) AS rank
 FROM g
 """
+
+POPULATION_ESTIMATES_SQL = f"""
+SELECT concat_ws(',', CASE WHEN GROUPING(education) = 0 THEN 'education' END, CASE WHEN GROUPING(occupation) = 0 THEN 'occupation' END,
+                 CASE WHEN GROUPING(sex) = 0 THEN 'sex' END) AS grouped_by,
+       education, occupation, sex, COUNT(*) AS people, SUM(fnlwgt) AS population, SUM(fnlwgt * label) / NULLIF(SUM(fnlwgt), 0) AS high_income_share
+FROM (SELECT DISTINCT ON (person_id) * FROM ({CLEAN_CENSUS_SQL})) GROUP BY CUBE (education, occupation, sex)
+"""

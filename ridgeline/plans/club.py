@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridgeline.session import work_dir
+from ridgeline.session import work_dir, written
 from ridgeline.sources.tables import load
 
 CLUB_TABLES = ("facilities", "members", "bookings")
@@ -148,6 +148,70 @@ def club_facility_revenue(spark: SparkSession, data_dir: str, threshold: float =
     return facility_revenue(unique_bookings(spark, data_dir), load(spark, data_dir, "facilities"), threshold)
 
 
+def peak_occupancy(bookings: DataFrame) -> DataFrame:
+    """Per facility and day the most bookings at one moment, when that was first so, and the hours with any booking.
+
+    Bookings count once by ``bookid`` and are cut at midnight.  Starts and ends
+    are added up by moment before each day's moments are put in order.
+    """
+    half_hours = bookings.dropDuplicates(["bookid"]).where("slots >= 1").select(
+        "facid", "starttime", (F.col("starttime") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("slots") * 30)).alias("endtime"))
+    last_day = F.to_date(F.col("endtime") - F.expr("INTERVAL '0.000001' SECOND"))
+    days = half_hours.select("*", F.explode(F.sequence(F.to_date("starttime"), last_day)).alias("day"))
+    midnight = F.col("day").cast("timestamp_ntz")
+    begin, end = F.greatest("starttime", midnight), F.least("endtime", midnight + F.expr("INTERVAL 1 DAY"))
+    steps = days.select("facid", "day", F.inline(F.array(F.struct(begin.alias("moment"), F.lit(1).alias("step")), F.struct(end.alias("moment"), F.lit(-1).alias("step")))))
+    moments = Window.partitionBy("facid", "day").orderBy("moment")
+    held = (steps.groupBy("facid", "day", "moment").agg(F.sum("step").alias("step"))
+            .select("facid", "day", "moment", F.sum("step").over(moments).alias("bookings"), F.lead("moment").over(moments).alias("until")))
+    hours = F.timestamp_diff("MICROSECOND", F.col("moment"), F.col("until")) / 3.6e9
+    return held.groupBy("facid", "day").agg(
+        F.max("bookings").alias("peak"), F.min(F.struct((-F.col("bookings")).alias("fewer"), "moment"))["moment"].alias("peak_start"),
+        F.sum(F.when(F.col("bookings") > 0, hours)).alias("busy_hours"))
+
+
+def club_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return peak_occupancy(load(spark, data_dir, "bookings"))
+
+
+def referral_chains(members: DataFrame) -> DataFrame:
+    """Per member: the first of their chain, the referrals up to it, and all who joined directly and altogether.
+
+    Each round doubles the distance that a member looks up the chain, and adds
+    the people found at that distance, so a chain of n takes log2(n) rounds.
+    Members above whom referrals run in a loop have neither a first nor a depth;
+    those in the loop are credited with everyone who leads to it.
+    """
+    ids = members.select(F.col("memid").alias("recommendedby"), F.lit(True).alias("known"))
+    links = written(members.select("memid", "recommendedby").join(ids, "recommendedby", "left").select(
+        "memid", F.when(F.col("known"), F.col("recommendedby")).alias("referrer")), "referrals")
+    state = written(links.select("memid", F.coalesce("referrer", "memid").alias("up"), F.when(F.col("referrer").isNull(), 0).otherwise(1).cast("long").alias("steps"),
+                                 F.lit(1).cast("long").alias("below"), F.least("memid", "referrer").alias("lowest")), "chains")
+    reach, people = 1, links.count()
+    while reach < 2 * people and not state.where(F.col("steps") == reach).isEmpty():
+        found = state.where(F.col("steps") == reach).groupBy(F.col("up").alias("memid")).agg(F.sum("below").alias("more"))
+        upper = state.select(F.col("memid").alias("up"), F.col("up").alias("upper"), F.col("steps").alias("upper_steps"), F.col("lowest").alias("upper_lowest"))
+        state = written(state.join(upper, "up").join(found, "memid", "left").select(
+            "memid", F.col("upper").alias("up"), (F.col("steps") + F.col("upper_steps")).alias("steps"),
+            (F.col("below") + F.coalesce("more", F.lit(0))).alias("below"), F.least("lowest", "upper_lowest").alias("lowest")), "chains")
+        reach *= 2
+
+    # Whoever still looks further up has a loop above; after that many steps they stand on it.
+    endless = state.where(F.col("steps") == reach)
+    loops = endless.select(F.col("up").alias("on")).distinct().join(state.select(F.col("memid").alias("on"), F.col("lowest").alias("loop")), "on")
+    led = endless.join(loops, F.col("up") == F.col("on")).groupBy("loop").agg(F.count(F.lit(1)).alias("led"))
+    loops = loops.join(led, "loop").select(F.col("on").alias("memid"), "led")
+    direct = links.where("referrer != memid").groupBy(F.col("referrer").alias("memid")).agg(F.count(F.lit(1)).alias("direct"))
+    ends = F.col("steps") < reach
+    return state.join(direct, "memid", "left").join(loops, "memid", "left").select(
+        "memid", F.when(ends, F.col("up")).alias("root_memid"), F.when(ends, F.col("steps")).cast("int").alias("depth"),
+        F.coalesce("direct", F.lit(0)).alias("direct"), (F.coalesce("led", "below") - 1).alias("total"))
+
+
+def club_referral_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return referral_chains(load(spark, data_dir, "members"))
+
+
 def club_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     b = unique_bookings(spark, data_dir)
     is_guest = F.col("memid") == GUEST_ID

@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ from ridgeline.functions import distributions as D
 from ridgeline.operators import outliers as O
 from ridgeline.operators.quantiles import interpolated_quantiles
 from ridgeline.operators.regression import coefficient_table, cross_products, fit_formula, fit_from_moments, fit_ols
-from ridgeline.session import ship_package, work_dir
+from ridgeline.session import ship_package, work_dir, written
 from ridgeline.sources.tables import load
 
 MEASURES = ["sales", "quantity", "discount", "profit"]
@@ -233,6 +234,22 @@ def retail_city_day_share(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(F.col("city_day_sales") != 0, F.col("sales") / F.col("city_day_sales")).alias("share")))
 
 
+def product_associations(lines: DataFrame, least_support: float = 0.001) -> DataFrame:
+    """Rules that baskets with some sub-categories also hold another one, down to a share of all baskets."""
+    baskets = written(lines.groupBy("order_id").agg(F.collect_set("sub_category").alias("items")), "baskets")
+    total = baskets.count()
+    # The learner rounds its own limit up, so it gets a slightly lower one and the exact limit follows.
+    model = FPGrowth(itemsCol="items", minSupport=max(least_support * (1 - 1e-9), 0.0), minConfidence=0.0).fit(baskets)
+    rules = model.associationRules.select(F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
+                                          F.round(F.col("support") * total).cast("long").alias("baskets"), "confidence", "lift")
+    return rules.where(F.col("baskets") >= least_support * total).select(
+        "antecedent", "consequent", "baskets", (F.col("baskets") / F.lit(total)).alias("support"), "confidence", "lift")
+
+
+def retail_product_associations(spark: SparkSession, data_dir: str, least_support: float = 0.001) -> DataFrame:
+    return product_associations(load(spark, data_dir, "store_orders"), least_support)
+
+
 # ---------------------------------------------------------------- regression
 
 def regression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
