@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ridgeline.llm.tokens import encoder
+from ridgeline.llm.words import give_back
 from ridgeline.session import ship_package
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
@@ -99,6 +100,8 @@ def _packer(tokenizer: str, capacity: int, end_id: int, rows: int = 4096):
                     ready.clear()
         ready.extend(packer.close())
         yield table()
+        ready.clear()
+        give_back()
     return pack
 
 
