@@ -60,11 +60,11 @@ def ship_package(spark: SparkSession) -> None:
 
     The package is zipped once per session into the shared folder and added
     with ``addPyFile``; executors fetch it from there.  Arrow batches are held
-    to 8 MB, so that long texts don't fill the workers' memory, unless the
+    to 2 MB, so that long texts fill neither workers nor executors, unless the
     session has a batch size of its own.
     """
     if spark.conf.get(_BATCH_KEY).removesuffix("b") == _BATCH_DEFAULT:
-        spark.conf.set(_BATCH_KEY, "8m")
+        spark.conf.set(_BATCH_KEY, "2m")
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
