@@ -213,19 +213,20 @@ def _groups(table: pa.Table) -> pa.Table:
                      "reach": widest.astype(np.int64)})
 
 
-def _slot(ids: np.ndarray) -> np.ndarray:
-    return (mix(ids.astype(np.int64).view(np.uint64)) % np.uint64(SLOTS)).astype(np.int64)
+def _slot(ids: pa.Array) -> np.ndarray:
+    """Bitmap slots of document ids; those without an id share one."""
+    return (mix(np.asarray(ids.fill_null(0)).view(np.uint64)) % np.uint64(SLOTS)).astype(np.int64)
 
 
 def _slots(batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slot(np.asarray(batch.column(0)))))], ["slot"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slot(batch.column(0))))], ["slot"])
 
 
 def _set_reader(words: int, bitmap: np.ndarray):
     """Ids, names and shingle sets of the documents in the bitmap."""
     def read(batches) -> Iterator[pa.RecordBatch]:
-        chosen = (b.filter(pa.array(bitmap[_slot(np.asarray(b.column(0)))])) for b in batches)
+        chosen = (b.filter(pa.array(bitmap[_slot(b.column(0))])) for b in batches)
         for ids, sets in _text_sets(chosen, words):
             raw = [sets.codes[a:b].tobytes() for a, b in zip(sets.bounds[:-1], sets.bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([ids, pa.array(sets.names()), pa.array(raw, pa.binary())], ["doc_id", "name", "codes"])

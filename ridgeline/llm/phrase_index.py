@@ -140,12 +140,12 @@ def _searcher(query: PhraseWindows, slop: int):
             for i in range(batch.num_rows):
                 terms, term_bounds, positions = (np.frombuffer(batch.column(c)[i].as_buffer(), t) for c, t in (
                     ("terms", np.uint64), ("term_bounds", "<u4"), ("positions", "<u4")))
-                ids, bounds = (np.asarray(batch.column(c)[i].values) for c in ("doc_ids", "bounds"))
+                ids, bounds = batch.column("doc_ids")[i].values, np.asarray(batch.column("bounds")[i].values)
                 row, phrase, word = search_segment(terms, term_bounds, positions, bounds, query, slop)
                 if len(row):
                     new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (phrase[1:] != phrase[:-1])]))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[row[new]]), pa.array([query.names[p] for p in phrase[new]], pa.string()),
+                        [ids.take(pa.array(row[new])), pa.array([query.names[p] for p in phrase[new]], pa.string()),
                          pa.ListArray.from_arrays(pa.array(np.append(new, len(row)), pa.int32()), pa.array(word, pa.int32()))],
                         ["doc_id", "phrase_id", "words"])
             give_back()
