@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.blocks import fill_from_headers
 from ridgeline.operators.indexing import dense_index
+from ridgeline.operators.running import running_totals
 from ridgeline.operators.sampling import flag_smallest
 from ridgeline.operators.similarity import pairs_above, similar_to, tfidf
 from ridgeline.session import work_dir, written
@@ -275,36 +276,39 @@ def film_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_predictions(rating_holdout_split(spark, data_dir))
 
 
-def recommend_films(r: DataFrame, k: int = 10, rank: int = 10, reg: float = 0.1, max_iter: int = 10,
-                    seed: int = 42) -> DataFrame:
-    """For every user the ``k`` unrated films with the highest predicted rating: user_id, film_id, rank, predicted.
+def best_unrated(model: ALSModel, seen: DataFrame, k: int) -> DataFrame:
+    """The ``k`` films with the highest score among those that a user of ``seen`` (u, f) has not rated: u, f, rank, score.
 
     Users are served in classes by their number of ratings, up to 2^i each: of a
     user's k + 2^i best films at least k are unrated, so lists stay as short
     as the ratings themselves and no table of all users and films arises.
-    Equal predictions are ranked by film id among the films so listed.
+    Equal scores are ranked by film among the films so listed.
+    """
+    heavy = written(seen.groupBy("u").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("size_class")), "rater-classes")
+    listed = seen.sparkSession.createDataFrame([], "u int, f int, score float")
+    for (c,) in heavy.select("size_class").distinct().orderBy("size_class").collect():
+        best = model.recommendForUserSubset(heavy.filter(F.col("size_class") == c), k + 2 ** c)
+        listed = listed.union(best.select("u", F.inline("recommendations")))
+    top = Window.partitionBy("u").orderBy(F.col("score").desc(), "f")
+    return (listed.join(seen, ["u", "f"], "left_anti").withColumn("rank", F.row_number().over(top))
+            .filter(F.col("rank") <= k).select("u", "f", "rank", "score"))
+
+
+def recommend_films(r: DataFrame, k: int = 10, rank: int = 10, reg: float = 0.1, max_iter: int = 10,
+                    seed: int = 42) -> DataFrame:
+    """For every user the ``k`` unrated films with the highest predicted rating: user_id, film_id, rank, predicted.
+
+    Equal predictions are ranked by film id among the films listed for the user.
     """
     users, films = dense_index(r, "user_id", "u"), dense_index(r, "film_id", "f")
     idx = r.join(users, "user_id").join(films, "film_id").select(
         F.col("u").cast("int").alias("u"), F.col("f").cast("int").alias("f"), "rating")
     idx = written(idx, "recommend-input")
     mu = idx.agg(F.avg("rating")).first()[0] or 0.0
-    seen = idx.select("u", "f").distinct()
-    heavy = seen.groupBy("u").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("size_class"))
-    heavy = written(heavy, "rater-classes")
     model = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="u", itemCol="f", ratingCol="r", seed=seed).fit(
         idx.withColumn("r", F.col("rating") - F.lit(mu)))
-    listed = None
-    for (c,) in heavy.select("size_class").distinct().orderBy("size_class").collect():
-        best = model.recommendForUserSubset(heavy.filter(F.col("size_class") == c), k + 2 ** c)
-        best = best.select("u", F.inline("recommendations"))
-        listed = best if listed is None else listed.unionByName(best)
-    if listed is None:
-        return r.sparkSession.createDataFrame([], "user_id bigint, film_id bigint, rank int, predicted double")
-    top = Window.partitionBy("u").orderBy(F.col("rating").desc(), "f")
-    return (listed.join(seen, ["u", "f"], "left_anti").withColumn("rank", F.row_number().over(top))
-            .filter(F.col("rank") <= k).join(users, "u").join(films, "f")
-            .select("user_id", "film_id", "rank", clip_rating(F.col("rating") + F.lit(mu)).alias("predicted")))
+    return (best_unrated(model, idx.select("u", "f").distinct(), k).join(users, "u").join(films, "f")
+            .select("user_id", "film_id", "rank", clip_rating(F.col("score") + F.lit(mu)).alias("predicted")))
 
 
 def film_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -313,6 +317,73 @@ def film_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
             .select("user_id", "rank", "film_id", "title", "predicted"))
 
 
+def liked_last(r: DataFrame) -> DataFrame:
+    """Per user with a rating of 4 or more and another film: the film last rated so, ties to the smaller id."""
+    liked = F.when(F.col("rating") >= 4, F.struct(F.date_diff("rated_on", F.lit("1970-01-01")).alias("day"), (-F.col("film_id")).alias("film")))
+    return (r.groupBy("user_id").agg((-F.max(liked)["film"]).alias("film_id"), F.min("film_id").alias("low"), F.max("film_id").alias("high"))
+            .where("film_id IS NOT NULL AND low < high").select("user_id", "film_id"))
+
+
+def popularity_ranks(rest: DataFrame, tests: DataFrame) -> DataFrame:
+    """Rank of each user's test film among the films that they have not rated, most rated first: user_id, rank.
+
+    It is the film's place among all films, less the films before it that the user has rated.
+    """
+    counts = rest.groupBy("film_id").agg((-F.count("*")).alias("fewer"))
+    places = written(running_totals(counts, ["fewer", "film_id"], row_no="place").select("film_id", "place"), "film-places")
+    tested = tests.join(places, "film_id").select("user_id", F.col("place").alias("test_place"))
+    before = (rest.select("user_id", "film_id").distinct().join(places, "film_id").join(tested, "user_id")
+              .where("place < test_place").groupBy("user_id").agg(F.count("*").alias("rated")))
+    return tested.join(before, "user_id", "left").select("user_id", (F.col("test_place") - F.coalesce("rated", F.lit(0))).alias("rank"))
+
+
+def preference_ranks(rest: DataFrame, tests: DataFrame, k: int, rank: int = 16, reg: float = 0.05, alpha: float = 10.0,
+                     max_iter: int = 10, seed: int = 42) -> DataFrame:
+    """Rank of each user's test film among the ``k`` unrated films that they would like best: user_id, rank.
+
+    Factors are fitted to likes: ratings over 3 are wanted films, those under 3
+    unwanted ones, both the surer the further from 3; a film not rated counts a
+    little against itself.
+    """
+    users, films = dense_index(rest, "user_id", "u"), dense_index(rest, "film_id", "f")
+    idx = written(rest.join(users, "user_id").join(films, "film_id").groupBy(F.col("u").cast("int").alias("u"), F.col("f").cast("int").alias("f"))
+                  .agg((F.avg("rating") - 3).cast("float").alias("liking")), "likings")
+    if idx.isEmpty():
+        return tests.select("user_id", F.lit(0).alias("rank")).limit(0)
+    model = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, userCol="u", itemCol="f",
+                ratingCol="liking", seed=seed).fit(idx)
+    wanted = written(tests.join(users, "user_id").join(films, "film_id").select("user_id", F.col("u").cast("int").alias("u"), F.col("f").cast("int").alias("f")), "wanted-films")
+    seen = idx.select("u", "f").join(wanted.select("u"), "u", "left_semi")
+    return best_unrated(model, seen, k).join(wanted, ["u", "f"]).select("user_id", "rank")
+
+
+def recommendation_hits(r: DataFrame, k: int = 10) -> DataFrame:
+    """How often the film that a user liked last is among their first ``k`` recommendations.
+
+    That film's ratings by the user are held out, and two methods recommend from
+    the remaining ratings: 'popular' gives everyone the most rated films,
+    'learned' those that the user would like best.  Films that the user has
+    rated are left out.  One row per method: ``method, users, hits, hit_rate,
+    mean_reciprocal_rank`` (a film beyond ``k`` adds 0); without any user to
+    test, the last two are null.
+    """
+    tests = written(liked_last(r), "last-liked")
+    rest = written(r.select("user_id", "film_id", "rating").join(tests, ["user_id", "film_id"], "left_anti"), "remaining-ratings")
+    ranks = (popularity_ranks(rest, tests).select(F.lit("popular").alias("method"), "rank")
+             .unionByName(preference_ranks(rest, tests, k).select(F.lit("learned").alias("method"), "rank")))
+    found = ranks.where(F.col("rank") <= k).groupBy("method").agg(F.count("*").alias("hits"), F.sum(1 / F.col("rank")).alias("inverse"))
+    methods = r.sparkSession.createDataFrame([("popular",), ("learned",)], "method string")
+    users = F.lit(tests.count()).cast("long")
+    hits = F.coalesce("hits", F.lit(0).cast("long"))
+    return methods.join(found, "method", "left").select(
+        "method", users.alias("users"), hits.alias("hits"), F.try_divide(hits, users).alias("hit_rate"),
+        F.try_divide(F.coalesce("inverse", F.lit(0.0)), users).alias("mean_reciprocal_rank"))
+
+
+def film_recommendation_evaluation(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return recommendation_hits(written(ratings(spark, data_dir), "ratings"), k)
+
+
 # ------------------------------------------------------------------- descriptions
 
 def _normalised_title(c: F.Column) -> F.Column:

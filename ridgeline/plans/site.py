@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.functions.html import parse
+from ridgeline.operators.link_rank import link_importance
 from ridgeline.operators.running import running_totals
-from ridgeline.session import checkpointed, ship_package, work_dir
+from ridgeline.session import checkpointed, ship_package, work_dir, written
 from ridgeline.sources.json_array import read_json_array
 from ridgeline.sources.tables import load
 
@@ -243,6 +244,15 @@ def crawl_reachable_pages(spark: SparkSession, data_dir: str, tag: str | None =
     return out.select(F.col("key").alias("url"), "depth", "stored")
 
 
+def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored pages by the attention that links lead to them, to decide which to fetch again first."""
+    ship_package(spark)
+    pages = latest_pages(spark, data_dir)
+    links = written(link_graph(pages).select(_normalise_udf("src_url").alias("src"), F.col("dst_key").alias("dst")), "page-links")
+    ranked = link_importance(pages.select(_normalise_udf("url").alias("node")), links)
+    return ranked.withColumnRenamed("node", "url")
+
+
 def quote_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     q = scrape_quotes(spark, data_dir)
     tags = (q.select(F.explode(F.array_distinct("tags")).alias("value"))
