@@ -20,6 +20,16 @@ class AttentionModel:
     size: int
     context: int
 
+    def packed(self) -> np.ndarray:
+        """All parameters in one row."""
+        return np.concatenate([v.ravel() for v in self.parameters.values()])
+
+    def unpacked(self, values: np.ndarray) -> AttentionModel:
+        """The model of this shape with the parameters in ``values``."""
+        cuts = np.cumsum([v.size for v in self.parameters.values()])[:-1]
+        parts = zip(self.parameters.items(), np.split(values.astype(np.float32), cuts), strict=True)
+        return AttentionModel({k: part.reshape(v.shape) for (k, v), part in parts}, self.size, self.context)
+
     @classmethod
     def new(cls, size: int, context: int, width: int = 16, seed: int = 7) -> AttentionModel:
         rng = np.random.default_rng(seed)
@@ -41,31 +51,47 @@ class AttentionModel:
         scores /= scores.sum(axis=2, keepdims=True)
         return scores @ value + x[:, first:], x, query, key, value, scores
 
+    def _logits(self, hidden: np.ndarray) -> np.ndarray:
+        """Logits of all ids after each hidden state, shifted by row only where their powers could leave the range of a float."""
+        p = self.parameters
+        logits = np.column_stack([hidden, np.ones(len(hidden), hidden.dtype)]) @ np.vstack([p["out"], p["bias"]])
+        length = lambda m, axis: np.sqrt((m * m).sum(axis=axis).max(initial=0))
+        if not length(hidden, 1) * length(p["out"], 0) + np.abs(p["bias"]).max() < 80:
+            logits -= logits.max(axis=1, keepdims=True)
+        return logits
+
     def log_probabilities(self, hidden: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural log-probability of each target id after a hidden state."""
-        logits = hidden @ self.parameters["out"] + self.parameters["bias"]
+        logits = self._logits(hidden)
         chosen = logits[np.arange(len(target)), target]
-        top = logits.max(axis=1)
-        logits -= top[:, None]
         np.exp(logits, out=logits)
-        return chosen - top - np.log(logits.sum(axis=1))
+        return chosen - np.log(logits.sum(axis=1))
 
     def gradient(self, ids: np.ndarray, target: np.ndarray, valid: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss over the valid places and its gradient."""
         p = self.parameters
         h, x, query, key, value, attention = self.hidden(ids)
-        logits = h @ p["out"] + p["bias"]
-        logits -= logits.max(axis=2, keepdims=True)
-        chance = np.exp(logits)
-        chance /= chance.sum(axis=2, keepdims=True)
-        rows, places = np.indices(target.shape)
-        total = max(int(valid.sum()), 1)
-        loss = -float((np.log(chance[rows, places, target] + 1e-30) * valid).sum()) / total
-        chance[rows, places, target] -= 1
-        chance *= (valid / np.float32(total))[:, :, None].astype(np.float32)
+        rows = np.flatnonzero(valid)
+        total = max(len(rows), 1)
         flat = lambda m: m.reshape(-1, m.shape[-1])
-        g = {"out": flat(h).T @ flat(chance), "bias": flat(chance).sum(axis=0)}
-        back = chance @ p["out"].T
+        used, wanted = flat(h)[rows], target.ravel()[rows]
+        powers = self._logits(used)
+        chosen = powers[np.arange(len(rows)), wanted]
+        np.exp(powers, out=powers)
+        sums = powers.sum(axis=1)
+        loss = float((np.log(sums) - chosen).sum()) / total
+        # The gradient of a logit is its probability, less one for the target; weights stand in for normalised rows.
+        weights = (1 / (sums * total))[:, None].astype(h.dtype)
+        outer = np.column_stack([used * weights, weights]).T @ powers
+        share = h.dtype.type(1 / total)
+        order = np.argsort(wanted, kind="stable")
+        ids_found, first = np.unique(wanted[order], return_index=True)
+        if len(rows):
+            outer[:-1, ids_found] -= np.add.reduceat(used[order], first).T * share
+            outer[-1, ids_found] -= np.diff(np.append(first, len(rows))) * share
+        g = {"out": outer[:-1], "bias": outer[-1]}
+        back = np.zeros_like(h)
+        flat(back)[rows] = (powers @ p["out"].T) * weights - p["out"].T[wanted] * share
         to_value = attention.transpose(0, 2, 1) @ back
         to_attention = back @ value.transpose(0, 2, 1)
         to_scores = attention * (to_attention - (to_attention * attention).sum(axis=2, keepdims=True)) / np.float32(np.sqrt(x.shape[2]))
@@ -75,23 +101,35 @@ class AttentionModel:
         g["places"] = np.zeros_like(p["places"])
         g["places"][:ids.shape[1]] = to_x.sum(axis=0)
         g["ids"] = np.zeros_like(p["ids"])
-        np.add.at(g["ids"], ids.ravel(), flat(to_x))
+        order = np.argsort(ids, axis=None, kind="stable")
+        found, first = np.unique(ids.ravel()[order], return_index=True)
+        g["ids"][found] = np.add.reduceat(flat(to_x)[order], first)
         return loss, g
 
-    def fit(self, windows: np.ndarray, steps: int = 600, batch: int = 64, rate: float = 0.01, seed: int = 11) -> AttentionModel:
-        """Train on rows of ``context + 1`` ids (-1 pads the end) with Adam."""
-        rng = np.random.default_rng(seed)
-        moment = {k: np.zeros_like(v) for k, v in self.parameters.items()}
-        spread = {k: np.zeros_like(v) for k, v in self.parameters.items()}
-        for step in range(1, steps + 1 if len(windows) else 1):
-            some = windows[rng.integers(0, len(windows), batch)]
-            _, gradient = self.gradient(np.maximum(some[:, :-1], 0), np.maximum(some[:, 1:], 0), some[:, 1:] >= 0)
-            pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
+
+class Trainer:
+    """Fits a copy of a model to windows, a few at a time, with Adam."""
+
+    def __init__(self, model: AttentionModel, rate: float, seed: int = 11):
+        self.model = AttentionModel({k: v.copy() for k, v in model.parameters.items()}, model.size, model.context)
+        self.rate, self.step, self.seen = rate, 0, 0
+        self._rng = np.random.default_rng(seed)
+        self._moment = {k: np.zeros_like(v) for k, v in model.parameters.items()}
+        self._spread = {k: np.zeros_like(v) for k, v in model.parameters.items()}
+
+    def learn(self, windows: np.ndarray, batch: int = 32) -> None:
+        """Go once through rows of ``context + 1`` ids (-1 pads the end), in random order."""
+        order = self._rng.permutation(len(windows))
+        for i in range(0, len(order), batch):
+            some = windows[order[i:i + batch]]
+            _, gradient = self.model.gradient(np.maximum(some[:, :-1], 0), np.maximum(some[:, 1:], 0), some[:, 1:] >= 0)
+            self.step += 1
             for k, change in gradient.items():
-                moment[k] = 0.9 * moment[k] + 0.1 * change
-                spread[k] = 0.99 * spread[k] + 0.01 * change ** 2
-                self.parameters[k] -= (pace * (moment[k] / (1 - 0.9 ** step)) / (np.sqrt(spread[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
-        return self
+                self._moment[k] = 0.9 * self._moment[k] + 0.1 * change
+                self._spread[k] = 0.99 * self._spread[k] + 0.01 * change ** 2
+                self.model.parameters[k] -= (self.rate * (self._moment[k] / (1 - 0.9 ** self.step))
+                                             / (np.sqrt(self._spread[k] / (1 - 0.99 ** self.step)) + 1e-8)).astype(np.float32)
+        self.seen += len(windows)
 
 
 def text_windows(ids: np.ndarray, bounds: np.ndarray, begin: int, context: int, stride: int) -> tuple[np.ndarray, np.ndarray]:

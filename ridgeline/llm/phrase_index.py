@@ -22,7 +22,7 @@ from ridgeline.llm.words import ALPHANUMERIC, give_back, row_blocks, split_words
 from ridgeline.session import ship_package, written
 
 SEGMENT_SCHEMA = "doc_ids array<long>, bounds array<long>, terms binary, term_bounds binary, positions binary"
-MATCH_SCHEMA = "doc_id long, phrase_id string, words array<int>"
+MATCH_SCHEMA = "segment long, place int, doc_id long, phrase_id string, words array<int>"
 
 
 def _segments(batches) -> Iterator[pa.RecordBatch]:
@@ -48,14 +48,14 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     non-ASCII characters.  Row groups are small because a row is megabytes long.
     """
     ship_package(docs.sparkSession)
-    return written(docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-                   .mapInArrow(_segments, SEGMENT_SCHEMA), "phrase-index", **{"parquet.block.size": 16 << 20})
+    segments = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")).mapInArrow(_segments, SEGMENT_SCHEMA)
+    return written(segments.select(F.monotonically_increasing_id().alias("segment"), "*"), "phrase-index", **{"parquet.block.size": 16 << 20})
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
-    """``doc_id, n_words`` of every document in an index."""
-    counts = F.expr("transform(doc_ids, (d, i) -> struct(d AS doc_id, bounds[i + 1] - bounds[i] AS n_words))")
-    return index.select(F.explode(counts).alias("d")).select("d.doc_id", "d.n_words")
+    """Every document of an index: ``segment`` and ``place`` there, which only it has, ``doc_id`` and ``n_words``."""
+    counts = F.expr("transform(doc_ids, (d, i) -> struct(i AS place, d AS doc_id, bounds[i + 1] - bounds[i] AS n_words))")
+    return index.select("segment", F.inline(counts))
 
 
 @dataclass
@@ -65,10 +65,10 @@ class PhraseWindows:
     codes: np.ndarray
     words: np.ndarray
     phrases: np.ndarray
-    names: list[str]
+    names: list[str | None]
 
 
-def phrase_windows(names: list[str], texts: list[str | None], width: int) -> PhraseWindows:
+def phrase_windows(names: list[str | None], texts: list[str | None], width: int) -> PhraseWindows:
     """Every run of ``width`` consecutive words of each phrase; a shorter phrase is one window."""
     data, offsets = text_buffer(pa.array(texts, pa.string()))
     words = split_words(data, offsets, ALPHANUMERIC)
@@ -145,9 +145,9 @@ def _searcher(query: PhraseWindows, slop: int):
                 if len(row):
                     new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (phrase[1:] != phrase[:-1])]))
                     yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(row[new])), pa.array([query.names[p] for p in phrase[new]], pa.string()),
+                        [pa.repeat(batch.column("segment")[i], len(new)), pa.array(row[new], pa.int32()), ids.take(pa.array(row[new])), pa.array([query.names[p] for p in phrase[new]], pa.string()),
                          pa.ListArray.from_arrays(pa.array(np.append(new, len(row)), pa.int32()), pa.array(word, pa.int32()))],
-                        ["doc_id", "phrase_id", "words"])
+                        ["segment", "place", "doc_id", "phrase_id", "words"])
             give_back()
     return search
 
@@ -158,8 +158,9 @@ def find_phrases(index: DataFrame, phrases: DataFrame, width: int = 10, slop: in
 
     A phrase of fewer words must occur whole; one without words never occurs.
     With ``slop`` each word may stand up to that many places from where the
-    phrase has it.  One row per document and phrase: ``doc_id, phrase_id`` (as
-    a string) and the places of the document's ``words`` inside any match.
+    phrase has it.  One row per document and phrase: ``segment, place`` of
+    the document in the index, ``doc_id, phrase_id`` (as a string) and the places
+    of the document's ``words`` inside any match.  Phrases without an id are searched, too.
 
     Phrases are searched in blocks of ``block_bytes`` of text, each sent to all
     tasks, so any number of them can be given.
@@ -167,14 +168,14 @@ def find_phrases(index: DataFrame, phrases: DataFrame, width: int = 10, slop: in
     spark = index.sparkSession
     ship_package(spark)
     found = spark.createDataFrame([], MATCH_SCHEMA)
-    names: list[str] = []
+    names: list[str | None] = []
     texts: list[str | None] = []
     held = 0
 
     def search() -> DataFrame:
         return found.union(index.mapInArrow(_searcher(phrase_windows(names, texts, width), slop), MATCH_SCHEMA))
 
-    for name, text in phrases.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("string"), text_col).toLocalIterator():
+    for name, text in phrases.select(F.col(id_col).cast("string"), text_col).toLocalIterator():
         names.append(name)
         texts.append(text)
         held += len(text or "")
@@ -187,14 +188,15 @@ def contamination(docs: DataFrame, phrases: DataFrame, width: int = 10) -> DataF
     """Per document, how many of its words lie in passages of the given phrases, and which phrases.
 
     Columns: ``doc_id, n_words, n_hit, n_items, items`` (sorted phrase ids) and
-    ``contaminated``.  Every document has a row.
+    ``contaminated``.  Every document has a row of its own, also where ids are
+    missing or repeated.  A phrase without an id counts in ``n_hit``, not in ``items``.
     """
     index = build_index(docs)
-    hits = (find_phrases(index, phrases, width).groupBy("doc_id")
+    hits = (find_phrases(index, phrases, width).groupBy("segment", "place")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("words")))).cast("long").alias("n_hit"),
                  F.array_sort(F.collect_set("phrase_id")).alias("items")))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     items = F.coalesce("items", F.array().cast("array<string>"))
-    return indexed_documents(index).join(hits, "doc_id", "left").select(
+    return indexed_documents(index).join(hits, ["segment", "place"], "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"), items.alias("items"),
         (n_hit > 0).alias("contaminated"))

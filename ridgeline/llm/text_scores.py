@@ -7,7 +7,9 @@ share among the words with that id, so the probabilities of all continuations
 still sum to one.
 
 Counts of all words come from all training texts.  The most frequent words are
-known to every task; the others are looked up bucket by bucket.
+known to every task; the others are looked up bucket by bucket.  The attention
+model learns from all training texts, too: in each of a few rounds every task
+trains a copy of the model on its share of them, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.llm.attention import AttentionModel, text_windows
+from ridgeline.llm.attention import AttentionModel, Trainer, text_windows
 from ridgeline.llm.words import NON_BLANK, Words, row_blocks, split_words, text_buffer
 from ridgeline.session import ship_package, written
 
@@ -33,6 +35,8 @@ COMMON = 1 << 18
 SMOOTHING = 0.1
 STRIDE = 24
 CONTEXT = 32
+#: Learning rate of each round of training; a text takes part in one round.
+RATES = (0.01, 0.01, 0.005, 0.002)
 
 _LOW = np.uint64(ENDINGS - 1)
 
@@ -108,6 +112,13 @@ class WordStatistics:
     words: int
     texts: int
 
+    def shares(self) -> np.ndarray:
+        """The share of each id in all training tokens, smoothed."""
+        own = self.ids < FREQUENT
+        counts = np.bincount(self.ids[own], self.counts[own], END + 1)
+        counts[FREQUENT:END], counts[END] = 10 ** self.scale, self.texts
+        return (counts + SMOOTHING) / (counts + SMOOTHING).sum()
+
     def lookup(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Id of each word, and its place among the common words (-1: not one)."""
         ids = FREQUENT + (codes & _LOW).astype(np.int64)
@@ -142,13 +153,40 @@ def _with_ends(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.insert(ids, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
-def training_windows(texts: DataFrame, statistics: WordStatistics) -> np.ndarray:
-    """Model windows of the given texts."""
-    found = [np.zeros((0, CONTEXT + 1), np.int64)]
-    for *_, codes, bounds in _blocks(texts.toArrow().to_batches()):
-        ids, bounds = _with_ends(statistics.lookup(codes)[0], bounds)
-        found.append(text_windows(ids, bounds, END + 1, CONTEXT, CONTEXT)[0])
-    return np.concatenate(found)
+def _learner(statistics: WordStatistics, model: AttentionModel, rate: float):
+    """Train a copy of the model on a task's texts; its weights are returned times the number of windows."""
+    def learn(batches) -> Iterator[pa.RecordBatch]:
+        trainer = Trainer(model, rate)
+        for *_, codes, bounds in _blocks(batches):
+            ids, bounds = _with_ends(statistics.lookup(codes)[0], bounds)
+            trainer.learn(text_windows(ids, bounds, END + 1, CONTEXT, CONTEXT)[0])
+        if trainer.seen:
+            weights = trainer.model.packed().astype(np.float64) * trainer.seen
+            yield pa.RecordBatch.from_arrays([pa.array([trainer.seen]), pa.array([weights.tobytes()])], ["windows", "weights"])
+    return learn
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(x.as_buffer(), np.float64) for x in table["weights"])
+    return pa.table({"windows": [pa.compute.sum(table["windows"]).as_py()], "weights": [total.tobytes()]})
+
+
+def fit_model(texts: DataFrame, statistics: WordStatistics) -> AttentionModel:
+    """An attention model that has seen every text of ``texts`` (row, text) once.
+
+    It starts from the share of each id, so little text gives a model close to
+    plain counts.  Copies are summed in groups before the driver gets one row a group.
+    """
+    model = AttentionModel.new(END + 1, CONTEXT)
+    model.parameters["bias"] = np.log(statistics.shares()).astype(np.float32)
+    groups = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for i, rate in enumerate(RATES):
+        share = texts.where(F.pmod(F.xxhash64(F.lit("round"), "row"), F.lit(len(RATES))) == i)
+        copies = share.mapInArrow(_learner(statistics, model, rate), "windows long, weights binary")
+        sums = (copies.groupBy(F.pmod(F.xxhash64("weights"), F.lit(groups))).applyInArrow(_summed, "windows long, weights binary")).collect()
+        if sums:
+            model = model.unpacked(sum(np.frombuffer(r.weights) for r in sums) / sum(r.windows for r in sums))
+    return model
 
 
 def _scorer(statistics: WordStatistics, model: AttentionModel, rows: int = 512):
@@ -173,14 +211,14 @@ def _scorer(statistics: WordStatistics, model: AttentionModel, rows: int = 512):
                     logs = model.log_probabilities(hidden, target[valid])
                     context += np.bincount(np.repeat(owner[chosen[i:i + rows]], valid.sum(axis=1)), logs, last - first)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, last - first), pa.array(np.diff(bounds) + 1), pa.array(total(at >= 0) + (statistics.texts > 0)),
+                [batch.column(0).slice(first, last - first), batch.column(2).slice(first, last - first), pa.array(np.diff(bounds) + 1), pa.array(total(at >= 0) + (statistics.texts > 0)),
                  pa.array(total(base) + np.log10(statistics.texts + SMOOTHING)), pa.array(total(share) + context / np.log(10))],
-                ["doc_id", "n_tokens", "n_known", "base", "score"])
+                ["row", "doc_id", "n_tokens", "n_known", "base", "score"])
     return score
 
 
 def _rare_words(statistics: WordStatistics, buckets: int, window: int = 1 << 19):
-    """Words that are not common, with their document, dealt into buckets."""
+    """Words that are not common, with the row of their text, dealt into buckets."""
     def deal(batches) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
         for batch, first, last, codes, bounds in _blocks(batches):
@@ -203,7 +241,7 @@ def _sent(held, buckets: int) -> pa.RecordBatch:
 
 
 def _looked_up(table: pa.Table) -> pa.Table:
-    """Per document, how many of a bucket's sent words are known and the sum of their log counts."""
+    """Per row, how many of a bucket's sent words are known and the sum of their log counts."""
     stored = table.filter(pa.compute.is_valid(table["counts"]))
     sent = table.filter(pa.compute.is_valid(table["docs"]))
     known, counts = _joined(stored, "codes", np.uint64), _joined(stored, "counts", np.int64)
@@ -214,42 +252,45 @@ def _looked_up(table: pa.Table) -> pa.Table:
     else:
         found = np.zeros(len(codes), np.int64)
     ids, place = np.unique(docs, return_inverse=True)
-    return pa.table({"doc_id": ids, "known": np.bincount(place, found > 0, len(ids)).astype(np.int64),
+    return pa.table({"row": ids, "known": np.bincount(place, found > 0, len(ids)).astype(np.int64),
                      "logs": np.bincount(place, np.log10(found + SMOOTHING), len(ids)).astype(float)})
 
 
-def score_texts(docs: DataFrame, training: Column, sample: int = 1000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probabilities of every whole text under unigram counts and under the attention model.
 
-    Word counts come from all rows where ``training`` holds; the attention
-    weights are fitted on at most ``sample`` of them, those with the smallest
-    id hashes.  One row per input row: ``doc_id, n_tokens`` (words and one
-    end), ``n_known`` (tokens seen in training), ``train_tokens``,
-    ``base_score`` and ``score``.  Null text counts as empty.  Ids must be
-    unique.
+    Word counts and attention weights come from all rows where ``training``
+    holds.  One row per input row: ``doc_id, n_tokens`` (words and one end),
+    ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` and
+    ``score``.  Null text counts as empty.  Ids may be missing or repeated:
+    every row is scored on its own text.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"), training.alias("training"))
-    learned = texts.where("training").select("doc_id", "text")
+    ids, text = docs[id_col].cast("long"), docs[text_col]
+    texts = docs.select(F.xxhash64(ids, text).alias("row"), text.alias("text"), ids.alias("doc_id"), training.alias("training"))
+    learned = texts.where("training").select("row", "text")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vocabulary = written(
         learned.mapInArrow(_word_counter(buckets), "bucket long, codes binary, counts binary").groupBy("bucket").applyInArrow(
             _vocabulary, "bucket long, codes binary, counts binary, words array<long>, tokens array<long>, top array<long>, top_counts array<long>"),
         "vocabulary")
     statistics = word_statistics(vocabulary, learned.count())
-    chosen = learned.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    windows = training_windows(learned.join(F.broadcast(chosen), "doc_id", "left_semi").orderBy("doc_id"), statistics)
-    model = AttentionModel.new(END + 1, CONTEXT).fit(windows)
+    model = fit_model(learned, statistics)
 
-    texts = texts.select("doc_id", "text")
-    scored = texts.mapInArrow(_scorer(statistics, model), "doc_id long, n_tokens long, n_known long, base double, score double")
-    rare = (texts.mapInArrow(_rare_words(statistics, buckets), "bucket long, codes binary, docs binary, counts binary")
+    scored = texts.select("row", "text", "doc_id").mapInArrow(
+        _scorer(statistics, model), "row long, doc_id long, n_tokens long, n_known long, base double, score double")
+    values = [c for c in scored.columns if c != "row"]
+    scored = scored.groupBy("row").agg(*(F.first(c).alias(c) for c in values), F.count(F.lit(1)).alias("copies"))
+    rare = (texts.select("row", "text").mapInArrow(_rare_words(statistics, buckets), "bucket long, codes binary, docs binary, counts binary")
             .unionByName(vocabulary.select("bucket", "codes", F.lit(None).cast("binary").alias("docs"), "counts"))
-            .groupBy("bucket").applyInArrow(_looked_up, "doc_id long, known long, logs double")
-            .groupBy("doc_id").agg(F.sum("known").alias("known"), F.sum("logs").alias("logs")))
-    logs, known = F.coalesce("logs", F.lit(0.0)), F.coalesce("known", F.lit(0))
+            .groupBy("bucket").applyInArrow(_looked_up, "row long, known long, logs double")
+            .groupBy("row").agg(F.sum("known").alias("known"), F.sum("logs").alias("logs")))
+    # Rows with equal id and text share a key, so what was looked up for them is divided among them.
+    logs = F.coalesce(F.col("logs") / F.col("copies"), F.lit(0.0))
+    known = F.coalesce(F.expr("known div copies"), F.lit(0).cast("long"))
     each = float(np.log10(statistics.tokens + SMOOTHING * (statistics.words + 1)))
-    return scored.join(rare, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + known).alias("n_known"), F.lit(statistics.tokens).cast("long").alias("train_tokens"),
+    found = scored.join(rare, "row", "left").select(
+        "copies", "doc_id", "n_tokens", (F.col("n_known") + known).alias("n_known"), F.lit(statistics.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + logs - F.col("n_tokens") * each).alias("base_score"), (F.col("score") + logs).alias("score"))
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("_copy", "copies")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from array import array
 
 import numpy as np
@@ -19,6 +20,10 @@ import numpy as np
 #: The split pattern of the byte-level pre-tokenizer.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of blanks from this length on are left to the tokenizers library: tiktoken takes quadratic time for them, and gives up on a million.
+LONG_BLANKS = 5_000
+_LONG_RUN = re.compile(rf"\s{{{LONG_BLANKS}}}")
+
 _encoders: dict[str, object] = {}
 
 
@@ -61,9 +66,11 @@ class LibraryEncoder:
 class ByteLevelEncoder:
     """The ids of a byte-level BPE ``.json`` file, run by tiktoken."""
 
-    def __init__(self, spec: dict):
+    def __init__(self, spec: dict, path: str):
         import tiktoken
 
+        self._path = path
+
         # Printable Latin-1 characters stand for their own byte, the 68 others for characters from 256 on.
         own = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in own)}
@@ -86,6 +93,8 @@ class ByteLevelEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if len(text) >= LONG_BLANKS and _LONG_RUN.search(text):
+            return LibraryEncoder(self._path).encode(text)
         if any(s in text for s in self._special):
             return array("I", self._model.encode(text, allowed_special="all")).tobytes()
         return array("I", self._model.encode_ordinary(text)).tobytes()
@@ -98,5 +107,5 @@ def encoder(path: str) -> LibraryEncoder | ByteLevelEncoder:
         if path.endswith(".json"):
             with open(path, encoding="utf-8") as f:
                 spec = json.load(f)
-        _encoders[path] = ByteLevelEncoder(spec) if spec and ByteLevelEncoder.fits(spec) else LibraryEncoder(path)
+        _encoders[path] = ByteLevelEncoder(spec, path) if spec and ByteLevelEncoder.fits(spec) else LibraryEncoder(path)
     return _encoders[path]

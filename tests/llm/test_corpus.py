@@ -313,6 +313,30 @@ def test_text_scores(docs, texts, nothing):
     assert text_scores.score_texts(nothing, F.lit(True)).isEmpty()
 
 
+def test_long_runs_of_blanks_have_the_ids_of_the_library():
+    path = tokenizer_path(BPE)
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 7000, " \t" * 3000 + "é"):
+        assert encoder(path).encode(text) == LibraryEncoder(path).encode(text)
+
+
+def test_scores_equal_a_plain_loop():
+    """Log-probabilities of a batch of hidden states against a loop over places and ids."""
+    model = attention.AttentionModel.new(9, 6, width=4)
+    ids = np.random.default_rng(2).integers(0, 9, 6)
+    p = {k: v.astype(float) for k, v in model.parameters.items()}
+    x = [p["ids"][i] + p["places"][n] for n, i in enumerate(ids)]
+    for scale in (1, 500):  # the second one has logits beyond the range of a float's powers
+        model.parameters["bias"] = (np.arange(9) * 0.1 * scale).astype(np.float32)
+        expected = []
+        for n in range(5):
+            weight = [np.exp((x[n] @ p["query"]) @ (x[m] @ p["key"]) / 2) for m in range(n + 1)]
+            hidden = x[n] + sum(w * (x[m] @ p["value"]) for m, w in enumerate(weight)) / sum(weight)
+            logits = hidden @ p["out"] + model.parameters["bias"]
+            expected.append(logits[ids[n + 1]] - np.logaddexp.reduce(logits))
+        got = model.log_probabilities(model.hidden(ids[None, :-1])[0][0], ids[1:])
+        assert got == pytest.approx(expected, rel=1e-3, abs=1e-3)
+
+
 def test_attention_gradient_and_windows():
     model = attention.AttentionModel.new(6, 5, width=4)
     model.parameters = {k: v.astype(np.float64) for k, v in model.parameters.items()}
