@@ -27,7 +27,7 @@ class AttentionModel:
     def unpacked(self, values: np.ndarray) -> AttentionModel:
         """The model of this shape with the parameters in ``values``."""
         cuts = np.cumsum([v.size for v in self.parameters.values()])[:-1]
-        parts = zip(self.parameters.items(), np.split(values.astype(np.float32), cuts), strict=True)
+        parts = zip(self.parameters.items(), np.split(values.astype(np.float32, copy=False), cuts), strict=True)
         return AttentionModel({k: part.reshape(v.shape) for (k, v), part in parts}, self.size, self.context)
 
     @classmethod
@@ -44,8 +44,7 @@ class AttentionModel:
         x = p["ids"][ids] + p["places"][:ids.shape[1]]
         query, key, value = x[:, first:] @ p["query"], x @ p["key"], x @ p["value"]
         scores = query @ key.transpose(0, 2, 1) / np.float32(np.sqrt(x.shape[2]))
-        ahead = np.arange(ids.shape[1]) > np.arange(first, ids.shape[1])[:, None]
-        scores[:, ahead] = -1e9
+        scores += np.where(np.arange(ids.shape[1]) > np.arange(first, ids.shape[1])[:, None], np.float32(-1e9), np.float32(0))
         scores -= scores.max(axis=2, keepdims=True)
         np.exp(scores, out=scores)
         scores /= scores.sum(axis=2, keepdims=True)
@@ -81,17 +80,12 @@ class AttentionModel:
         sums = powers.sum(axis=1)
         loss = float((np.log(sums) - chosen).sum()) / total
         # The gradient of a logit is its probability, less one for the target; weights stand in for normalised rows.
+        powers[np.arange(len(rows)), wanted] -= sums
         weights = (1 / (sums * total))[:, None].astype(h.dtype)
         outer = np.column_stack([used * weights, weights]).T @ powers
-        share = h.dtype.type(1 / total)
-        order = np.argsort(wanted, kind="stable")
-        ids_found, first = np.unique(wanted[order], return_index=True)
-        if len(rows):
-            outer[:-1, ids_found] -= np.add.reduceat(used[order], first).T * share
-            outer[-1, ids_found] -= np.diff(np.append(first, len(rows))) * share
         g = {"out": outer[:-1], "bias": outer[-1]}
         back = np.zeros_like(h)
-        flat(back)[rows] = (powers @ p["out"].T) * weights - p["out"].T[wanted] * share
+        flat(back)[rows] = (powers @ p["out"].T) * weights
         to_value = attention.transpose(0, 2, 1) @ back
         to_attention = back @ value.transpose(0, 2, 1)
         to_scores = attention * (to_attention - (to_attention * attention).sum(axis=2, keepdims=True)) / np.float32(np.sqrt(x.shape[2]))
@@ -100,10 +94,9 @@ class AttentionModel:
         to_x = back + to_query @ p["query"].T + to_key @ p["key"].T + to_value @ p["value"].T
         g["places"] = np.zeros_like(p["places"])
         g["places"][:ids.shape[1]] = to_x.sum(axis=0)
-        g["ids"] = np.zeros_like(p["ids"])
-        order = np.argsort(ids, axis=None, kind="stable")
-        found, first = np.unique(ids.ravel()[order], return_index=True)
-        g["ids"][found] = np.add.reduceat(flat(to_x)[order], first)
+        width = x.shape[2]
+        cells = ids.reshape(-1, 1) * width + np.arange(width)
+        g["ids"] = np.bincount(cells.ravel(), to_x.ravel(), p["ids"].size).reshape(-1, width).astype(x.dtype)
         return loss, g
 
 
@@ -111,11 +104,11 @@ class Trainer:
     """Fits a copy of a model to windows, a few at a time, with Adam."""
 
     def __init__(self, model: AttentionModel, rate: float, seed: int = 11):
-        self.model = AttentionModel({k: v.copy() for k, v in model.parameters.items()}, model.size, model.context)
+        self._values = model.packed()
+        self.model = model.unpacked(self._values)  # its parameters are views of the values
         self.rate, self.step, self.seen = rate, 0, 0
         self._rng = np.random.default_rng(seed)
-        self._moment = {k: np.zeros_like(v) for k, v in model.parameters.items()}
-        self._spread = {k: np.zeros_like(v) for k, v in model.parameters.items()}
+        self._moment, self._spread = np.zeros_like(self._values), np.zeros_like(self._values)
 
     def learn(self, windows: np.ndarray, batch: int = 32) -> None:
         """Go once through rows of ``context + 1`` ids (-1 pads the end), in random order."""
@@ -123,12 +116,12 @@ class Trainer:
         for i in range(0, len(order), batch):
             some = windows[order[i:i + batch]]
             _, gradient = self.model.gradient(np.maximum(some[:, :-1], 0), np.maximum(some[:, 1:], 0), some[:, 1:] >= 0)
+            change = np.concatenate([gradient[k].ravel() for k in self.model.parameters])
             self.step += 1
-            for k, change in gradient.items():
-                self._moment[k] = 0.9 * self._moment[k] + 0.1 * change
-                self._spread[k] = 0.99 * self._spread[k] + 0.01 * change ** 2
-                self.model.parameters[k] -= (self.rate * (self._moment[k] / (1 - 0.9 ** self.step))
-                                             / (np.sqrt(self._spread[k] / (1 - 0.99 ** self.step)) + 1e-8)).astype(np.float32)
+            self._moment += 0.1 * (change - self._moment)
+            self._spread += 0.01 * (change * change - self._spread)
+            pace = self.rate * np.sqrt(1 - 0.99 ** self.step) / (1 - 0.9 ** self.step)
+            self._values -= np.float32(pace) * self._moment / (np.sqrt(self._spread) + np.float32(1e-8))
         self.seen += len(windows)
 
 
