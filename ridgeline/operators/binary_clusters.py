@@ -28,6 +28,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeline.operators.connected import smallest_labels
+
 
 def mask_column(positions: F.Column) -> F.Column:
     """Bit mask (bit i-1 for position i) of an array of 1-based positions."""
@@ -143,19 +145,8 @@ def density_clusters(points: DataFrame, id_col: str, mask_col: str, eps: float,
     core = checkpointed(core)
     core_edges = (edges.join(core, "m", "left_semi")
                   .join(core.select(F.col("m").alias("q")), "q", "left_semi").select("m", "q"))
-    core_edges = checkpointed(core_edges)
-    labels = core.join(pats, "m").select("m", F.col("first_id").alias("label"))
-    while True:
-        prop = (core_edges.join(labels.select(F.col("m").alias("q"), F.col("label").alias("ql")), "q")
-                .groupBy("m").agg(F.min("ql").alias("nl")))
-        new = labels.join(prop, "m", "left").select(
-            "m", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        new = checkpointed(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "m").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    labels = smallest_labels(core.join(pats, "m").select(F.col("m").alias("node"), F.col("first_id").alias("label")),
+                             core_edges.select(F.col("m").alias("node"), F.col("q").alias("other"))).withColumnRenamed("node", "m")
     border = (edges.join(core, "m", "left_anti").join(labels.select(F.col("m").alias("q"), "label"), "q")
               .groupBy("m").agg(F.min("label").alias("label")))
     pat_labels = (labels.withColumn("is_core", F.lit(True))
