@@ -1,19 +1,12 @@
 """Exact cluster quality and density clustering for 0/1 response vectors.
 
-Vectors are bit masks over a fixed number of positions.  For 0/1 vectors the
-Euclidean distance is ``sqrt(|x| + |y| - 2 |x & y|)``, a function of the two
-support sizes and their overlap.  The sum of distances from x to the members
-of a cluster is then
-
-    sum over masks U inside supp(x), and sizes s, of Z(cluster, U, s) * g(|U|, |x|, s)
-
-where Z counts cluster members whose support contains U and has size s, and
-g is a fixed finite-difference table of the square root (Moebius inversion
-over subsets).  Both sides are equi-joins on the mask U, so the work is
-linear in customers times 2^(support size): no pairwise product is formed.
-A vector with more than half of the positions is listed by the positions that it
-lacks.  Two vectors of which one is so listed differ in all positions but those in
-which the listed sets differ, so g has a second form and the result stays exact.
+Vectors are bit masks over a fixed number of positions, so the distance of two
+points is the root of the number of positions in which their masks differ.
+Silhouettes need each point's distances to all others.  Points with equal masks
+share them: each distinct mask is held once against all distinct masks, block
+by block, and distances are summed by cluster as they arise.  Memory stays the
+same for any number of points; the time grows with the square of the number of
+distinct masks, whatever the number of points or of positions that they have.
 
 Density clustering links customers whose masks differ in at most r = eps^2
 positions; neighbour masks are generated by flipping up to r bits and joined
@@ -25,10 +18,13 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.connected import smallest_labels
+from ridgeline.session import checkpointed, ship_package, written
 
 
 def mask_column(positions: F.Column) -> F.Column:
@@ -41,78 +37,90 @@ def _bit(i: F.Column) -> F.Column:
     return F.pow(F.lit(2.0), i).cast("bigint")
 
 
-def _submasks(positions: F.Column) -> F.Column:
-    """Array of (mask, size) structs for every subset of ``positions``."""
-    n = F.size(positions)
-    idx = F.sequence(F.lit(0).cast("bigint"), _bit(n) - 1)
-
-    def subset(j):
-        bits = F.aggregate(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), F.lit(0).cast("bigint"),
-                           lambda acc, i: acc.bitwiseOR(
-                               F.when(F.floor(j / _bit(i)) % 2 == 1, _bit(positions[i] - 1))
-                               .otherwise(F.lit(0).cast("bigint"))))
-        return F.struct(bits.alias("u"), F.bit_count(j).alias("usize"))
-
-    return F.transform(idx, subset)
-
-
-def _difference_table(spark: SparkSession, width: int) -> DataFrame:
-    """Finite differences of the distance for listed sets of sizes a and s; ``apart``: one of the two is a complement."""
-    rows = []
-    half = width // 2
-    for u in range(half + 1):
-        for a in range(u, half + 1):
-            for s in range(u, half + 1):
-                for apart in (False, True):
-                    differing = [a + s - 2 * j for j in range(u + 1)]
-                    g = sum(math.comb(u, j) * (-1) ** (u - j) * math.sqrt(width - x if apart else x)
-                            for j, x in enumerate(differing))
-                    rows.append((u, a, s, apart, g))
-    return spark.createDataFrame(rows, "usize int, a int, s int, apart boolean, g double")
-
-
-def distance_sums(points: DataFrame, id_col: str, pos_col: str, label_col: str, width: int,
-                  within: list[str]) -> DataFrame:
-    """(within, id, label, cluster, total distance from the point to that cluster's members, cluster size)."""
-    spark = points.sparkSession
-    many = F.size(pos_col) > width // 2
-    lacking = F.array_except(F.sequence(F.lit(1), F.lit(width)), F.col(pos_col).cast("array<int>"))
-    base = points.select(*within, id_col, label_col, many.alias("inverted"),
-                         F.when(many, lacking).otherwise(F.col(pos_col).cast("array<int>")).alias("pos"))
-    subs = base.select(*within, id_col, label_col, "inverted", F.size("pos").alias("a"), F.inline(_submasks(F.col("pos"))))
-    z = (subs.groupBy(*within, F.col(label_col).alias("cluster"), "u", "usize", F.col("a").alias("s"),
-                      F.col("inverted").alias("z_inverted"))
-         .agg(F.count("*").alias("z")))
-    g = F.broadcast(_difference_table(spark, width))
-    # Nearly every point has the subsets of no or one position: their counts are a
-    # small table (width + 1 masks), which goes to the points instead.
-    common = subs.filter("usize <= 1").join(F.broadcast(z.filter("usize <= 1").drop("usize")), [*within, "u"])
-    rare = subs.filter("usize > 1").join(z.filter("usize > 1").drop("usize"), [*within, "u"])
-    joined = (common.unionByName(rare).withColumn("apart", F.col("inverted") != F.col("z_inverted"))
-              .join(g, ["usize", "a", "s", "apart"])
-              .groupBy(*within, id_col, label_col, "cluster").agg(F.sum(F.col("z") * F.col("g")).alias("dist_sum")))
-    sizes = points.groupBy(*within, F.col(label_col).alias("cluster")).agg(F.count("*").alias("cluster_size"))
-    return joined.join(sizes, [*within, "cluster"])
+def _unpacked(vectors: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Masks of a block; and for each group that a mask has points in: the mask's place, the group and its points there."""
+    masks, groups = vectors.values.field("mask"), vectors.values.field("groups")
+    found = groups.flatten()
+    place = np.repeat(np.arange(len(masks)), groups.value_lengths().to_numpy())
+    return (masks.to_numpy().astype(np.uint64), place, found.field("group").to_numpy(), found.field("points").to_numpy().astype(float))
+
+
+def _judge(sizes: np.ndarray, first_groups: list[int], width: int, step: int = 128):
+    """Silhouettes of one block of masks after the other, each followed by all blocks that it is held against.
+
+    Groups are numbered through all clusterings; ``first_groups`` has where each clustering begins.
+    """
+    kind = np.uint32 if width <= 32 else np.uint64
+    bounds = list(zip(first_groups, [*first_groups[1:], len(sizes)]))
+
+    def finished(block, sums):
+        masks, place, group, _ = block
+        out = np.zeros(len(group))
+        for low, high in bounds:
+            of = np.flatnonzero((group >= low) & (group < high) & (sizes[group] > 1))
+            if high - low < 2 or not len(of):
+                continue
+            own = sums[place[of], group[of]] / (sizes[group[of]] - 1)
+            others = sums[place[of], low:high] / sizes[low:high]
+            others[np.arange(len(of)), group[of] - low] = np.inf
+            nearest = others.min(axis=1)
+            larger = np.maximum(own, nearest)
+            out[of] = np.divide(nearest - own, larger, out=np.zeros(len(of)), where=larger > 0)
+        return pa.RecordBatch.from_arrays([pa.array(masks[place].astype(np.int64)), pa.array(group), pa.array(out)], ["mask", "group", "silhouette"])
+
+    def run(batches):
+        block = sums = None
+        for batch in batches:
+            for other, vectors in zip(batch.column("other").to_pylist(), batch.column("vectors")):
+                masks, place, group, points = unpacked = _unpacked(vectors)
+                if other < 0:
+                    if block:
+                        yield finished(block, sums)
+                    block, sums = unpacked, np.zeros((len(masks), len(sizes)))
+                    continue
+                for start in range(0, len(masks), step):
+                    part = (place >= start) & (place < start + step)
+                    present, column = np.unique(group[part], return_inverse=True)
+                    weights = np.zeros((len(masks[start:start + step]), len(present)))
+                    weights[place[part] - start, column] = points[part]
+                    differing = np.bitwise_count(block[0].astype(kind)[:, None] ^ masks[None, start:start + step].astype(kind))
+                    sums[:, present] += np.sqrt(differing, dtype=float) @ weights
+        if block:
+            yield finished(block, sums)
+
+    return run
 
 
 def silhouettes(points: DataFrame, id_col: str, pos_col: str, label_col: str, width: int,
                 within: tuple[str, ...] = ()) -> DataFrame:
     """Silhouette of every point: its mean distance to its own cluster against the nearest other cluster.
 
-    Points that differ in the columns ``within`` belong to separate clusterings.
+    Points that differ in the columns ``within`` belong to separate clusterings; all of them share one pass.
     """
-    within = list(within)
-    d = distance_sums(points, id_col, pos_col, label_col, width, within)
-    own = d.filter(F.col("cluster") == F.col(label_col)).select(
-        *within, id_col, label_col, "cluster_size",
-        F.when(F.col("cluster_size") > 1, F.col("dist_sum") / (F.col("cluster_size") - 1)).alias("a"))
-    other = (d.filter(F.col("cluster") != F.col(label_col))
-             .groupBy(*within, id_col).agg(F.min(F.col("dist_sum") / F.col("cluster_size")).alias("b")))
-    s = own.join(other, [*within, id_col], "left")
-    sil = (F.when((F.col("cluster_size") <= 1) | F.col("b").isNull(), 0.0)
-           .when((F.col("a") == 0) & (F.col("b") == 0), 0.0)
-           .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b")))
-    return s.select(*within, id_col, label_col, sil.alias("silhouette"))
+    spark, within = points.sparkSession, list(within)
+    ship_package(spark)
+    rows = points.filter(F.col(label_col).isNotNull()).select(*within, id_col, label_col, mask_column(F.col(pos_col)).alias("mask"))
+    clustering = F.struct(*within) if within else F.lit(0)
+    groups = written(rows.groupBy(*within, label_col).agg(F.count("*").alias("size")).select(
+        "*", (F.row_number().over(Window.orderBy(*within, label_col)) - 1).alias("group"),
+        F.dense_rank().over(Window.orderBy(clustering)).alias("clustering")), "groups")
+    numbered = rows.join(groups.drop("size", "clustering"), [*within, label_col])
+    known = groups.orderBy("group").select("size", "clustering").toPandas()
+    first_groups = np.flatnonzero(~known["clustering"].duplicated()).tolist()
+
+    vectors = written(numbered.groupBy("mask", "group").agg(F.count("*").alias("points"))
+                      .groupBy("mask").agg(F.collect_list(F.struct("group", "points")).alias("groups")), "vectors")
+    n = vectors.count()
+    blocks = max(1, n // 4096, n * len(known) // (1 << 23), min(64, n // 256))
+
+    def dealt(count: int, name: str) -> DataFrame:
+        return vectors.groupBy(F.pmod(F.xxhash64("mask"), F.lit(count)).alias(name)).agg(F.collect_list(F.struct("mask", "groups")).alias("vectors"))
+
+    against = dealt(max(1, n // 8192), "other").crossJoin(spark.range(blocks).withColumnRenamed("id", "block"))
+    pairs = dealt(blocks, "block").withColumn("other", F.lit(-1).cast("long")).unionByName(against)
+    judged = (pairs.repartition(blocks, "block").sortWithinPartitions("block", "other").select("other", "vectors")
+              .mapInArrow(_judge(known["size"].to_numpy(dtype=float), first_groups, width), "mask long, group int, silhouette double"))
+    return numbered.join(judged, ["mask", "group"]).select(*within, id_col, label_col, "silhouette")
 
 
 def flip_masks(width: int, radius: int) -> list[int]:
@@ -130,8 +138,6 @@ def density_clusters(points: DataFrame, id_col: str, mask_col: str, eps: float,
     Returns (id, cluster, is_core); clusters are labelled by their smallest id,
     border points join the adjacent cluster with the smallest label, noise is null.
     """
-    from ridgeline.session import checkpointed
-
     radius = int(math.floor(eps * eps + 1e-9))
     pats = points.groupBy(F.col(mask_col).alias("m")).agg(F.count("*").alias("cnt"),
                                                           F.min(id_col).alias("first_id"))

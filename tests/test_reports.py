@@ -113,3 +113,22 @@ def test_silhouettes_of_any_number_of_positions(spark):
         own = dist[i][labels == c].sum() / ((labels == c).sum() - 1)
         other = min(dist[i][labels == k].mean() for k in range(3) if k != c)
         assert got[i] == pytest.approx((other - own) / max(own, other), abs=1e-9)
+
+
+def test_silhouettes_of_customers_with_many_positions_and_clusterings(spark):
+    rng = np.random.default_rng(8)
+    x = np.array([rng.permutation(32) < 16 for _ in range(1500)])
+    x[700:710] = x[700]
+    labels = {k: rng.integers(0, k, len(x)) for k in (2, 5)} | {1: np.zeros(len(x), int)}
+    rows = [(k, i, (np.flatnonzero(v) + 1).tolist(), int(c)) for k, found in labels.items() for i, (v, c) in enumerate(zip(x, found))]
+    points = spark.createDataFrame(rows, "k int, id int, pos array<int>, label int")
+    got = {(r.k, r.id): r.silhouette for r in silhouettes(points, "id", "pos", "label", 32, ("k",)).collect()}
+    assert len(got) == len(rows)
+    dist = np.sqrt((x[:, None] != x[None]).sum(-1))
+    assert all(got[1, i] == 0 for i in range(len(x)))
+    for k in (2, 5):
+        within = np.array([dist[:, labels[k] == c].sum(axis=1) for c in range(k)]).T
+        sizes = np.bincount(labels[k])
+        for i, c in enumerate(labels[k]):
+            own, other = within[i, c] / (sizes[c] - 1), min(within[i, j] / sizes[j] for j in range(k) if j != c)
+            assert got[k, i] == pytest.approx((other - own) / max(own, other), abs=1e-9)
