@@ -227,17 +227,13 @@ def clustering_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "hierarchical": hierarchical_segments(spark, data_dir)
         .select("customer_name", F.col("cluster_id").cast("string").alias("label")),
     }
-    rows = []
-    for method, lab in labelings.items():
-        lab = spark.read.parquet(_persist(lab.join(pts, "customer_name"), f"lab-{method}"))
-        n = lab.count()
-        clusters = lab.select("label").distinct().count()
-        if n == 0:
-            rows.append((method, 0, 0, None))
-            continue
-        sil = silhouettes(lab, "customer_name", "positions", "label", N_OFFERS).agg(F.avg("silhouette")).first()[0]
-        rows.append((method, clusters, n, sil))
-    return spark.createDataFrame(rows, "method string, clusters int, customers bigint, silhouette double")
+    labels = written(reduce(DataFrame.unionByName, (
+        lab.select(F.lit(method).alias("method"), "customer_name", "label") for method, lab in labelings.items())).join(pts, "customer_name"), "labels")
+    found = silhouettes(labels, "customer_name", "positions", "label", N_OFFERS, ("method",)).groupBy("method").agg(
+        F.count_distinct("label").cast("int").alias("clusters"), F.count("*").alias("customers"), F.avg("silhouette").alias("silhouette"))
+    methods = spark.createDataFrame([(method,) for method in labelings], "method string")
+    return methods.join(found, "method", "left").select(
+        "method", F.coalesce("clusters", F.lit(0)).alias("clusters"), F.coalesce("customers", F.lit(0).cast("long")).alias("customers"), "silhouette")
 
 
 # Reference SQL (DuckDB).
