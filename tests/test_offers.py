@@ -120,3 +120,12 @@ def test_segments_lie_nearest_to_their_mean_and_planted_groups_stay_together(spa
         found = query(spark, str(tmp_path)).toPandas()
         groups = found.groupby(found["customer_name"].str.split("-").str[0])["cluster_id"]
         assert groups.nunique().max() == 1 and found["cluster_id"].nunique() == 5, query.__name__
+
+
+def test_elbow_of_customers_with_many_offers(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    rows = [(f"c{i}", int(o)) for i in range(400) for o in 1 + rng.permutation(16)[:15] + 16 * (i % 2)]
+    spark.createDataFrame(rows, "customer_name string, offer_id int").write.parquet(f"{tmp_path}/offer_responses.parquet")
+    found = {r.k: r.silhouette for r in Q.kmeans_elbow(spark, str(tmp_path), 2, 3).collect()}
+    _, x = _matrix(spark, str(tmp_path))
+    assert found[2] == pytest.approx(_brute_silhouette(x, x[:, :16].sum(axis=1) > 0).mean()) and found[3] < found[2]
