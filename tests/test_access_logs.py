@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from ridgeline.plans import access_logs as Q
 from tests.oracle import assert_same
 
@@ -74,3 +76,16 @@ def test_both_clocks_agree_in_any_session_zone(spark, data_dir):
         assert [r.t for r in found if r.t] == ["2023-07-01 04:30:00", "2023-08-05 15:00:00", "2023-03-26 01:30:00"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_exports_are_smaller_than_their_text(spark, data_dir, tmp_path):
+    requests = Q.parsed_requests(Q._access_log(spark, data_dir))
+    text = sum(len(r.value) for r in Q._access_log(spark, data_dir).select("value").collect())
+    for path in Q.export_files(requests, str(tmp_path)):
+        assert sum(f.stat().st_size for f in Path(path).glob("part-*")) < text / 2
+
+
+def test_copies_with_a_value_in_another_column_differ(spark):
+    source = spark.createDataFrame([("a", None), ("b", "c")], "x string, y string")
+    moved = spark.createDataFrame([(None, "a"), ("b", "c")], "x string, y string")
+    assert Q.differing_copies(source, {"same": source.orderBy("y"), "moved": moved}) == ["moved"]
