@@ -4,6 +4,8 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from ridgeline.functions.text import ENGLISH_STOP_WORDS
 from ridgeline.plans import films as Q
@@ -134,3 +136,15 @@ def test_models_find_a_planted_pattern(spark):
     assert _rmse(found) < 0.6 * _rmse(found, "mean")
     found = Q.hybrid_predictions(rated, words).toPandas().assign(mean=mean)
     assert _rmse(found) < 0.95 * _rmse(found, "mean")
+
+
+def test_recommendation_lists_are_spread_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(Q, "ROWS_PER_TASK", 200)
+    rated = spark.range(40).selectExpr("CAST(id AS INT) AS u", "explode(sequence(0, 49)) AS f").filter("(u * 7 + f * 3) % 5 < 2")
+    model = ALS(rank=2, maxIter=2, seed=1, userCol="u", itemCol="f", ratingCol="r").fit(rated.selectExpr("*", "u % 3 + f % 4 AS r"))
+    best = Q.best_unrated(model, rated, 3).withColumn("part", F.spark_partition_id()).toPandas()
+    assert best.groupby("part").size().max() <= 60 and best["part"].nunique() > 5
+    every = model.transform(spark.range(40).selectExpr("CAST(id AS INT) AS u", "explode(sequence(0, 49)) AS f").join(rated, ["u", "f"], "left_anti"))
+    wanted = every.toPandas().sort_values(["u", "prediction"], ascending=[True, False]).groupby("u")["prediction"].apply(lambda p: p.head(3).tolist())
+    for user, scores in best.sort_values("rank").groupby("u")["score"]:
+        assert scores.tolist() == pytest.approx(wanted[user], rel=1e-5)
