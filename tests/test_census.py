@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 
 from ridgeline.plans import census as Q
 from tests.oracle import assert_same, duck_frame
@@ -73,3 +74,12 @@ def test_sample_rows(spark, data_dir):
     assert sorted(a.collect()) == sorted(b.repartition(7).collect())
     whole = Q.sample_rows(spark, data_dir, n=10 ** 9, seed=3)
     assert whole.count() == Q.read_census(spark, data_dir).count()
+
+
+def test_features_stay_sparse_when_standardised(spark, small_dir):
+    p = Q.prepared(spark, small_dir)
+    train, test = Q.standardised(p)
+    assert all(isinstance(r.features, SparseVector) for df in (p.train, train, test) for r in df.select("features").collect())
+    raw, scaled = (np.array([r.features.toArray() for r in df.orderBy("person_id").select("features").collect()]) for df in (p.train, train))
+    std = raw.std(axis=0, ddof=1)
+    assert np.allclose(scaled, np.divide(raw, std, out=np.zeros_like(raw), where=std > 0))
