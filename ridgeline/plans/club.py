@@ -46,6 +46,8 @@ def describe_catalog(spark: SparkSession, database: str) -> list[str]:
     """Databases, tables and schemas as text lines (what a user would print)."""
     lines = [f"database {d.name}" for d in spark.catalog.listDatabases()]
     for t in spark.catalog.listTables(database):
+        if t.isTemporary:  # views of the session are listed with every database
+            continue
         lines.append(f"table {database}.{t.name}")
         lines.append(spark.table(f"{database}.{t.name}").schema.simpleString())
     return lines

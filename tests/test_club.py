@@ -10,6 +10,13 @@ def test_load_club_tables(spark, data_dir):
     assert spark.sql("SELECT COUNT(*) FROM club.facilities").first()[0] > 0
 
 
+def test_catalog_listing_leaves_out_session_views(spark, data_dir):
+    spark.range(1).createOrReplaceTempView("passing_view")
+    Q.load_club_tables(spark, data_dir)
+    lines = Q.describe_catalog(spark, "club")
+    assert "table club.facilities" in lines and not any("passing_view" in line for line in lines)
+
+
 def test_facility_reports(spark, data_dir):
     assert_same(Q.club_fee_facilities(spark, data_dir), Q.FEE_FACILITIES_SQL, data_dir)
     assert_same(Q.club_low_fee_facilities(spark, data_dir), Q.LOW_FEE_FACILITIES_SQL, data_dir)
