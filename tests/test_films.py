@@ -138,6 +138,21 @@ def test_models_find_a_planted_pattern(spark):
     assert _rmse(found) < 0.95 * _rmse(found, "mean")
 
 
+def test_descriptions_tell_who_likes_a_new_film(spark):
+    # Made-up ratings: half of the users like the even films, the others the odd ones. Films from 60 on have no training ratings.
+    rng = np.random.default_rng(6)
+    rows = []
+    for user in range(200):
+        for film in [*rng.choice(60, 25, replace=False).tolist(), 60 + user % 20, 60 + (user + 7) % 20]:
+            rating = 3 + (1.2 if (user + film) % 2 == 0 else -1.2) + rng.normal(0, 0.4)
+            rows.append(("f", len(rows), user, film, int(min(5, max(1, round(rating)))), "test" if film >= 60 else "train"))
+    rated = spark.createDataFrame(rows, "source_file string, line_no bigint, user_id bigint, film_id bigint, rating int, split string")
+    mean = np.mean([r[4] for r in rows if r[5] == "train"])
+    words = spark.createDataFrame([(f, t, 0.5 ** 0.5) for f in range(80) for t in (("even", "odd")[f % 2], f"word{f % 7}")], "film_id int, term string, weight double")
+    found = Q.hybrid_predictions(rated, words).toPandas().assign(mean=mean)
+    assert len(found) == 400 and _rmse(found) < 0.6 * _rmse(found, "mean")
+
+
 def test_recommendation_lists_are_spread_by_their_rows(spark, monkeypatch):
     monkeypatch.setattr(Q, "ROWS_PER_TASK", 200)
     rated = spark.range(40).selectExpr("CAST(id AS INT) AS u", "explode(sequence(0, 49)) AS f").filter("(u * 7 + f * 3) % 5 < 2")
