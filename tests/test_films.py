@@ -8,6 +8,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from ridgeline.functions.text import ENGLISH_STOP_WORDS
+from ridgeline.operators.similarity import pairs_above
 from ridgeline.plans import films as Q
 from tests.oracle import assert_same, duck_frame
 
@@ -153,6 +154,20 @@ def test_descriptions_tell_who_likes_a_new_film(spark):
     assert len(found) == 400 and _rmse(found) < 0.6 * _rmse(found, "mean")
 
 
+def test_similar_pairs_meet_in_small_cells(spark):
+    # Every text has the word "film", so all of them meet under one term; cells hold about 20 texts.
+    rng = np.random.default_rng(4)
+    m = np.where(rng.random((90, 12)) < 0.4, rng.random((90, 12)) + 0.1, 0.0)
+    m[:, 0] = 0.5
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    rows = [(int(d) * 3, "film" if t == 0 else f"t{t}", float(m[d, t])) for d, t in zip(*np.nonzero(m))]
+    found = pairs_above(spark.createDataFrame(rows, "doc int, term string, weight double"), "doc", 0.6, block=10).toPandas()
+    sims = np.triu(m @ m.T, 1)
+    wanted = {(int(a) * 3, int(b) * 3): sims[a, b] for a, b in zip(*np.nonzero(sims >= 0.6))}
+    assert len(found) == len(wanted) > 500
+    assert dict(zip(zip(found["a"], found["b"]), found["similarity"])) == pytest.approx(wanted)
+
+
 def test_recommendation_lists_are_spread_by_their_rows(spark, monkeypatch):
     monkeypatch.setattr(Q, "ROWS_PER_TASK", 200)
     rated = spark.range(40).selectExpr("CAST(id AS INT) AS u", "explode(sequence(0, 49)) AS f").filter("(u * 7 + f * 3) % 5 < 2")
