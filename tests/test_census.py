@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import SparseVector
 
 from ridgeline.plans import census as Q
@@ -83,3 +84,16 @@ def test_features_stay_sparse_when_standardised(spark, small_dir):
     raw, scaled = (np.array([r.features.toArray() for r in df.orderBy("person_id").select("features").collect()]) for df in (p.train, train))
     std = raw.std(axis=0, ddof=1)
     assert np.allclose(scaled, np.divide(raw, std, out=np.zeros_like(raw), where=std > 0))
+
+
+def test_trees_fitted_in_parts_vote_together(spark, small_dir, monkeypatch):
+    p = Q.prepared(spark, small_dir)
+    whole = RandomForestClassifier(numTrees=10, maxDepth=4, seed=1).fit(p.train).transform(p.test).select("person_id", "prediction")
+    assert sorted(Q.fitted_forest(p.train, 10, 4, 1).transform(p.test).select("person_id", "prediction").collect()) == sorted(whole.collect())
+    monkeypatch.setattr(Q, "CELLS_PER_FIT", 4 * p.train.count())
+    forest = Q.fitted_forest(p.train, 10, 4, 1)
+    assert sorted(part.getNumTrees for part in forest.parts) == [3, 3, 4]
+    votes = sum(np.array([r.rawPrediction.toArray() for r in part.setRawPredictionCol("rawPrediction").transform(p.test).orderBy("person_id").collect()])
+                for part in forest.parts)
+    found = [r.prediction for r in forest.transform(p.test).orderBy("person_id").collect()]
+    assert found == votes.argmax(axis=1).tolist()
