@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import SparseVector
+from pyspark.sql import functions as F
 
 from ridgeline.plans import census as Q
 from tests.oracle import assert_same, duck_frame
@@ -86,6 +87,13 @@ def test_features_stay_sparse_when_standardised(spark, small_dir):
     assert np.allclose(scaled, np.divide(raw, std, out=np.zeros_like(raw), where=std > 0))
 
 
+def test_people_are_dealt_evenly_to_the_models(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(Q, "ROWS_PER_TASK", 500)
+    p = Q.prepared(spark, data_dir)
+    sizes = [r["count"] for r in p.train.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 3 and max(sizes) < 1.5 * min(sizes)
+
+
 def test_trees_fitted_in_parts_vote_together(spark, small_dir, monkeypatch):
     p = Q.prepared(spark, small_dir)
     whole = RandomForestClassifier(numTrees=10, maxDepth=4, seed=1).fit(p.train).transform(p.test).select("person_id", "prediction")
