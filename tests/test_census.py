@@ -1,6 +1,6 @@
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
@@ -105,3 +105,11 @@ def test_trees_fitted_in_parts_vote_together(spark, small_dir, monkeypatch):
                 for part in forest.parts)
     found = [r.prediction for r in forest.transform(p.test).orderBy("person_id").collect()]
     assert found == votes.argmax(axis=1).tolist()
+
+
+def test_first_rounds_of_boosting(spark, small_dir):
+    p = Q.prepared(spark, small_dir)
+    long, short = (GBTClassifier(maxIter=n, maxDepth=3, seed=42).fit(p.train) for n in (6, 3))
+    scored = short.transform(p.test)
+    wanted = [r.p for r in scored.select(Q.positive_probability(scored).alias("p")).collect()]
+    assert [r.probability for r in Q.after_rounds(long, p.test, 3).collect()] == pytest.approx(wanted)
